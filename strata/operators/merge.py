@@ -86,8 +86,9 @@ def first_conflict(table: DataFrame | None, rows: DataFrame, keys: Sequence[str]
         per_key = per_key.join(stored, keys, "left")
     else:
         per_key = per_key.withColumn("_stored", F.lit(False))
-    fail = F.when(F.col("_stored").isNotNull() & F.col("_stored"), F.col("_dups")[0]).otherwise(
-        F.filter("_dups", lambda x: x > F.col("_first"))[0])
+    later = F.filter("_dups", lambda x: x > F.col("_first"))
+    fail = F.when(F.col("_stored").isNotNull() & F.col("_stored"),
+                  F.try_element_at("_dups", F.lit(1))).otherwise(F.try_element_at(later, F.lit(1)))
     return per_key.agg(F.min(fail)).collect()[0][0]
 
 

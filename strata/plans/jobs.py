@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profile import approx_profile
-from strata.plans import layers, quality, reports, specs
+from strata.plans import incremental, layers, quality, reports, specs
 from strata.plans.retail import Retail, warehouse_for
 from strata.session import pin_utc
 from strata.sources.landing import file_landing_times
@@ -180,6 +180,42 @@ def star_schema_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.table(refresh_star_schema(spark, r, warehouse_for(spark, landing_dir)))
 
 
+# ------------------------------------------------------------ incremental loads
+
+
+def incremental_load(spark: SparkSession, landing_dir: str,
+                     spec: incremental.IncrementalSpec) -> incremental.IncrementalLoad:
+    """The incremental load of ``spec`` for one landing folder's warehouse."""
+    layout = warehouse_for(spark, landing_dir, purpose="incremental")
+    layout.ensure(spark)
+    return incremental.IncrementalLoad(spark, spec, layout.name("bronze", spec.table),
+                                       layout.location("bronze", spec.table))
+
+
+def _incremental_job(spec: incremental.IncrementalSpec):
+    def job(spark: SparkSession, landing_dir: str) -> DataFrame:
+        r = _retail(spark, landing_dir)
+        load = incremental_load(spark, landing_dir, spec)
+        load.run(r.landing(spec.entity.landing))
+        return load.table()
+    job.__name__ = f"incremental_{spec.entity.landing}"
+    job.__doc__ = (f"Apply every unapplied {spec.entity.landing} landing file to {spec.table} "
+                   f"({spec.mode.replace('_', '-')} on {', '.join(spec.key)}); returns the table.")
+    return job
+
+
+incremental_brands = _incremental_job(incremental.BRANDS)
+incremental_products = _incremental_job(incremental.PRODUCTS)
+incremental_customers = _incremental_job(incremental.CUSTOMERS)
+incremental_calendar = _incremental_job(incremental.CALENDAR)
+
+
+def merge_change_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Brand rows after the last landed file, labelled inserted, updated or untouched."""
+    r = _retail(spark, landing_dir)
+    return incremental.change_audit(incremental.BRANDS, r.landing("brands"), ["brand_name"])
+
+
 # ------------------------------------------------------------ sales reports
 
 

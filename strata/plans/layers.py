@@ -61,7 +61,9 @@ def _with_file_order(df: DataFrame, file_col: str, landing_times: DataFrame) ->
     return joined.fillna({"_o_time": (1 << 62), "_o_tie": 0})
 
 
-LATEST_FILE_FIRST = [F.col("_o_time"), F.col("_o_tie")]
+def latest_file_first() -> list[Column]:
+    """Sort keys that put rows of the latest-landed file first."""
+    return [F.col("_o_time"), F.col("_o_tie")]
 
 
 def silver_brands(bronze_brands: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def silver_category(bronze_category: DataFrame, landing_times: DataFrame) -> Dat
     survive as ``TOY``.
     """
     timed = _with_file_order(bronze_category, "_source_file", landing_times)
-    kept = keep_first(timed, ["category_code"], LATEST_FILE_FIRST, rest=["category_name"],
+    kept = keep_first(timed, ["category_code"], latest_file_first(), rest=["category_name"],
                       columns=bronze_category.columns)
     return kept.withColumn("category_code", F.upper("category_code"))
 
@@ -112,7 +114,7 @@ def silver_calendar(bronze_calendar: DataFrame, landing_times: DataFrame) -> Dat
     """
     timed = _with_file_order(bronze_calendar, "_source_file", landing_times)
     timed = timed.withColumn("_date", parse_date("date", specs.CALENDAR_DATE_FORMAT))
-    kept = keep_first(timed, ["_date"], LATEST_FILE_FIRST,
+    kept = keep_first(timed, ["_date"], latest_file_first(),
                       rest=["date", "year", "day_name", "quarter", "week_of_year"],
                       columns=["_date"] + bronze_calendar.columns)
     return kept.select(
@@ -136,7 +138,7 @@ def order_item_survivors(bronze_items: DataFrame, landing_times: DataFrame) -> D
     """
     rest = [c for c in specs.ORDER_ITEMS.columns if c not in ORDER_ITEM_KEY]
     timed = _with_file_order(bronze_items, "file_name", landing_times)
-    return keep_first(timed, ORDER_ITEM_KEY, LATEST_FILE_FIRST, rest=rest,
+    return keep_first(timed, ORDER_ITEM_KEY, latest_file_first(), rest=rest,
                       columns=bronze_items.columns)
 
 

@@ -118,7 +118,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def warehouse_for(spark: SparkSession, landing_folder: str) -> Layout:
+def warehouse_for(spark: SparkSession, landing_folder: str, purpose: str = "") -> Layout:
     """Layer tables for one landing folder, kept apart from other folders' tables.
 
     Tables live under the session's warehouse; the database prefix is derived
@@ -127,5 +127,5 @@ def warehouse_for(spark: SparkSession, landing_folder: str) -> Layout:
     absolute = os.path.abspath(landing_folder) if "://" not in landing_folder else landing_folder
     base = re.sub(r"[^a-z0-9]+", "_", os.path.basename(absolute.rstrip("/")).lower()).strip("_")
     digest = hashlib.sha1(absolute.encode()).hexdigest()[:6]
-    prefix = f"{base or 'landing'}_{digest}_"
+    prefix = f"{base or 'landing'}_{digest}_" + (f"{purpose}_" if purpose else "")
     return Layout(root=f"{warehouse_root(spark)}/strata", prefix=prefix)

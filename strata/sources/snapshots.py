@@ -40,11 +40,13 @@ LOG_SCHEMA = T.StructType([
 class SnapshotTable:
     """A catalog table whose state advances by committed snapshots."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str,
+                 partition_by: list[str] | None = None):
         self.spark = spark
         self.name = name
         self.location = location.rstrip("/")
         self.log_path = f"{self.location}/_log"
+        self.partition_by = list(partition_by or [])
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame | None:
@@ -91,27 +93,38 @@ class SnapshotTable:
         head = self.head()
         version = 1 if head is None else head.version + 1
         path = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
         written = self.spark.read.parquet(path).count()
         entry = [(version, path, [Row(file_name=f, landed_at=t) for f, t in (sources or [])],
                   batch_id, written)]
-        (self.spark.createDataFrame(entry, LOG_SCHEMA.fieldNames()[:-1])
+        (self.spark.createDataFrame(entry, T.StructType(LOG_SCHEMA.fields[:-1]))
          .withColumn("committed_at", F.current_timestamp())
          .select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
          .coalesce(1).write.mode("append").parquet(self.log_path))
         self._register(path)
         return version
 
+    def schema(self):
+        """Schema of the current snapshot, or None before the first commit."""
+        head = self.head()
+        return None if head is None else self.spark.read.parquet(head.data_path).schema
+
     def _register(self, path: str) -> None:
+        """Point the catalog table at ``path`` (metadata only; no data moves)."""
         spark = self.spark
         if "." in self.name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]}")
-        if not spark.catalog.tableExists(self.name):
-            spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
-            return
-        current = (spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-                   .where("col_name = 'Location'").collect())
-        if not current or current[0].data_type.rstrip("/") != path.rstrip("/"):
-            if not (current and current[0].data_type.endswith(path.split("://")[-1])):
-                spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {self.name}")
+        if spark.catalog.tableExists(self.name):
+            current = [r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+                       if r.col_name == "Location"]
+            if current and current[0].rstrip("/").endswith(path.split("://")[-1].rstrip("/")):
+                spark.sql(f"REFRESH TABLE {self.name}")
+                return
+            # Dropping an external table removes only its catalog entry.
+            spark.sql(f"DROP TABLE {self.name}")
+        spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION '{path}'")
+        if self.partition_by:
+            spark.catalog.recoverPartitions(self.name)

@@ -1,19 +1,20 @@
 """Layer tables: naming, full refresh with schema evolution, views, external tables.
 
-Tables are Parquet folders registered in the session catalog, one database per
-layer (``bronze``, ``silver``, ``gold``) behind an optional prefix.  Keyed
-merges, which must read a table while replacing it, go through
-:mod:`strata.sources.snapshots` instead.
+Tables are Parquet snapshots registered in the session catalog, one database
+per layer (``bronze``, ``silver``, ``gold``) behind an optional prefix.  Every
+write -- full refresh or keyed merge -- commits a new snapshot through
+:mod:`strata.sources.snapshots`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strata.sources.snapshots import SnapshotTable
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -41,14 +42,11 @@ class Layout:
 
 
 def existing_schema(spark: SparkSession, name: str, location: str | None = None) -> StructType | None:
-    """Schema of a registered table, else of Parquet data at ``location``, else None."""
+    """Schema of a registered table, else of the latest snapshot at ``location``."""
     if spark.catalog.tableExists(name):
         return spark.table(name).schema
     if location is not None:
-        try:
-            return spark.read.parquet(location).schema
-        except AnalysisException:
-            return None
+        return SnapshotTable(spark, name, location).schema()
     return None
 
 
@@ -74,19 +72,19 @@ def overwrite_table(df: DataFrame, layout: Layout, layer: str, table: str, *,
                     evolve: bool = True, partition_by: list[str] | None = None) -> str:
     """Full refresh of a layer table; creates it when missing.
 
-    With ``evolve`` the previous table's extra columns survive as NULL.
-    Returns the table's name.
+    The new rows go to a fresh snapshot folder that is then committed and
+    registered (see :class:`~strata.sources.snapshots.SnapshotTable`), so
+    the refresh never deletes files and readers of the previous state are
+    never broken mid-write.  With ``evolve`` the previous table's extra
+    columns survive as NULL.  Returns the table's name.
     """
     spark = df.sparkSession
     layout.ensure(spark)
     name = layout.name(layer, table)
-    location = layout.location(layer, table)
+    store = SnapshotTable(spark, name, layout.location(layer, table), partition_by)
     if evolve:
-        df = evolve_schema(df, existing_schema(spark, name, location))
-    writer = df.write.mode("overwrite").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+        df = evolve_schema(df, existing_schema(spark, name, store.location))
+    store.commit(df)
     return name
 
 
