@@ -10,6 +10,8 @@ the stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from strata.plans import incremental, layers, quality, reports, specs
 from strata.plans.retail import Retail, warehouse_for
 from strata.session import pin_utc
 from strata.sources.landing import file_landing_times
-from strata.sources.tables import Layout, overwrite_table, publish_view
+from strata.sources.inference import apply_types, infer_text_types
+from strata.sources.tables import Layout, create_external_table, overwrite_table, publish_view
 
 
 def _retail(spark: SparkSession, landing_dir: str) -> Retail:
@@ -180,6 +183,39 @@ def star_schema_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.table(refresh_star_schema(spark, r, warehouse_for(spark, landing_dir)))
 
 
+# ------------------------------------------------------------ inferred landings
+
+
+def stock_quotes_bronze(landing: DataFrame, types: dict[str, str] | None = None) -> DataFrame:
+    """Untyped stock-quote lines with inferred column types, load time, file and row id.
+
+    ``types`` fixes the column types (e.g. for a stream); by default they are
+    inferred from all rows.  ``_bronze_id`` is a random UUID per row.
+    """
+    data = [c for c in landing.columns if c != "file_name"]
+    types = types or infer_text_types(landing, data)
+    return landing.select(*apply_types(landing, types), F.current_timestamp().alias("_ingested_at"),
+                          F.col("file_name").alias("_source_file"),
+                          F.expr("uuid()").alias("_bronze_id"))
+
+
+def bronze_stock_quotes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Create this run's external stock-quote table at a fresh location and return it.
+
+    Creating a table that already exists is an error, so every run creates a
+    new table (named and located by a run token) outside the landing folder.
+    """
+    r = _retail(spark, landing_dir)
+    layout = warehouse_for(spark, landing_dir)
+    layout.ensure(spark)
+    token = uuid.uuid4().hex[:10]
+    name = layout.name("bronze", f"company_stocks_{token}")
+    location = f"{layout.root}/external/company_stocks_{token}"
+    create_external_table(stock_quotes_bronze(r.landing("stock_quotes")), name, location,
+                          source=landing_dir)
+    return spark.table(name)
+
+
 # ------------------------------------------------------------ incremental loads
 
 

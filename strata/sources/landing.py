@@ -11,6 +11,7 @@ both kinds feed the same jobs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,14 +42,23 @@ def read_landing_csv(spark: SparkSession, path: str, schema: StructType, *,
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LANDED))
 
 
+# A URI scheme and authority, e.g. "file:", "file://" or "s3a://bucket".
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def source_file(root: str | None = None) -> Column:
-    """The input file of each row, optionally relative to ``root``."""
+    """The input file of each row, optionally relative to the folder ``root``.
+
+    Scheme and authority are ignored when matching ``root``, so a root given
+    as a plain path matches ``file:`` paths and the reverse.
+    """
     path = F.col("_metadata.file_path")
     if root is None:
         return path
-    prefix = root.rstrip("/") + "/"
-    return F.when(F.startswith(path, F.lit(prefix)),
-                  F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
+    prefix = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+    bare = F.regexp_replace(path, _SCHEME, "")
+    return F.when(F.startswith(bare, F.lit(prefix)),
+                  F.substring(bare, len(prefix) + 1, 1 << 20)).otherwise(path)
 
 
 def declared(df: DataFrame, schema: StructType) -> list[Column]:
