@@ -2,7 +2,8 @@
 
 :class:`Retail` composes bronze, silver and gold transforms without writing
 anything, so a report built from it is a single Spark plan from the landing
-scan to the result.  Jobs that must persist layers use :class:`Warehouse`.
+scan to the result.  Jobs that must persist layers write through
+:func:`warehouse_for`'s layout.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +33,7 @@ class Retail:
     by default it is the query's ``current_timestamp()``.
     """
 
-    def __init__(self, spark: SparkSession, landings: dict[str, DataFrame],
+    def __init__(self, spark: SparkSession, landings: Mapping[str, DataFrame],
                  at: Column | None = None):
         self.spark = spark
         self.landings = landings
@@ -39,10 +41,7 @@ class Retail:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, at: Column | None = None) -> "Retail":
-        folder = folder.rstrip("/")
-        frames = {name: read_landing_table(spark, f"{folder}/{name}.parquet")
-                  for name in LANDING_NAMES if _exists(spark, f"{folder}/{name}.parquet")}
-        return cls(spark, frames, at)
+        return cls(spark, FolderLandings(spark, folder), at)
 
     def landing(self, name: str) -> DataFrame:
         return self.landings[name]
@@ -108,14 +107,30 @@ class Retail:
                                           self.gold_products(), self.gold_customers())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+class FolderLandings(Mapping):
+    """Landings ``<folder>/<name>.parquet``, each read only when first used.
+
+    Reading a Parquet file resolves its schema, which can cost a Spark job;
+    a report touching two landings should not pay for nine.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in LANDING_NAMES:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_landing_table(self.spark, f"{self.folder}/{name}.parquet")
+        return self._frames[name]
+
+    def __iter__(self):
+        return iter(LANDING_NAMES)
+
+    def __len__(self) -> int:
+        return len(LANDING_NAMES)
 
 
 def warehouse_for(spark: SparkSession, landing_folder: str, purpose: str = "") -> Layout:

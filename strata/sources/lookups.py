@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookups are broadcast only when they hold at most this many rows.
+# Lookups are broadcast only when estimated at most this many bytes (Spark's own
+# default broadcast threshold) or counted at most this many rows.
+BROADCAST_MAX_BYTES = 10 * 1024 * 1024
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -22,13 +24,26 @@ def lookup_table(spark: SparkSession, mapping: Mapping, columns: list[str]) -> D
     return spark.createDataFrame(rows, columns)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` (what the planner uses to broadcast)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    The check runs a bounded job (``limit(max_rows + 1).count()``); a larger
-    relation is returned unmarked so that the planner (and adaptive execution)
-    picks a shuffle join instead.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is provably bounded.
+
+    The bound is the optimizer's estimate when that is at most ``max_bytes``
+    (no job runs); otherwise a bounded job (``limit(max_rows + 1).count()``)
+    counts rows.  A relation over both bounds is returned unmarked, so the
+    planner (and adaptive execution) picks a shuffle join instead.
     """
+    estimate = estimated_bytes(df)
+    if estimate is not None and estimate <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
