@@ -15,10 +15,25 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(name).read_text()
 
 
+PARTIAL = "_without_load_time"
+
+
 def names() -> list[str]:
-    """Queries that have reference SQL."""
+    """Queries whose whole result has reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                  if p.name.endswith(".sql") and p.name != "layers.sql")
+                  if p.name.endswith(".sql") and p.name != "layers.sql"
+                  and not p.name[:-4].endswith(PARTIAL))
+
+
+def partial_names() -> list[str]:
+    """Queries with reference SQL for every column but their load times."""
+    return sorted(p.name[:-4 - len(PARTIAL)] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(f"{PARTIAL}.sql"))
+
+
+def partial_sql(name: str) -> str:
+    """Reference SQL of query ``name`` without its load-time columns."""
+    return reference_sql(f"{name}{PARTIAL}")
 
 
 def reference_sql(name: str) -> str:
