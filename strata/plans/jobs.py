@@ -11,6 +11,8 @@ the stored table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,14 +146,31 @@ def order_items_to_gold(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.table(gld)
 
 
-def refresh_star_schema(spark: SparkSession, landings: Retail, layout: Layout) -> str:
+def _write_all(writes: list[Callable[[], str]], parallel: int) -> list[str]:
+    """Run independent table writes; several at a time when ``parallel`` > 1.
+
+    Spark schedules jobs submitted from different driver threads
+    concurrently, so small writes overlap their planning and commit work.
+    The first failure is raised after the running writes finish.
+    """
+    if parallel <= 1:
+        return [w() for w in writes]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
+
+
+def refresh_star_schema(spark: SparkSession, landings: Retail, layout: Layout,
+                        parallel: int = 4) -> str:
     """Refresh every layer in dependency order and publish the reporting view.
 
-    Each step reads only tables written by earlier steps; an exception in a
-    step stops the later ones.  Returns the view's name.
+    Each step reads only tables written by earlier steps; the tables of one
+    layer are written side by side, and a failure in a layer stops the later
+    layers.  Returns the view's name.
     """
-    for entity in specs.ENTITIES:
-        overwrite_table(landings.bronze(entity.landing), layout, "bronze", entity.table)
+    layout.ensure(spark)
+    _write_all([lambda e=e: overwrite_table(landings.bronze(e.landing), layout, "bronze", e.table)
+                for e in specs.ENTITIES], parallel)
     b = {e.landing: spark.table(layout.name("bronze", e.table)) for e in specs.ENTITIES}
     times = {n: file_landing_times(landings.landing(n)) for n in ("category", "calendar",
                                                                  "order_items")}
@@ -163,17 +182,18 @@ def refresh_star_schema(spark: SparkSession, landings: Retail, layout: Layout) -
         "calendar": layers.silver_calendar(b["calendar"], times["calendar"]),
         "order_items": layers.silver_order_items(b["order_items"], times["order_items"]),
     }
-    for name, df in silver.items():
-        overwrite_table(df, layout, "silver", f"slv_{name}")
+    _write_all([lambda n=n, df=df: overwrite_table(df, layout, "silver", f"slv_{n}")
+                for n, df in silver.items()], parallel)
     s = {n: spark.table(layout.name("silver", f"slv_{n}")) for n in silver}
-    overwrite_table(layers.gold_dim_date(s["calendar"]), layout, "gold", GOLD_TABLES["dates"])
-    overwrite_table(layers.gold_dim_products(s["products"], s["brands"], s["category"]),
-                    layout, "gold", GOLD_TABLES["products"])
-    overwrite_table(layers.gold_dim_customers(s["customers"], landings.landing("region_map")),
-                    layout, "gold", GOLD_TABLES["customers"])
-    overwrite_table(layers.gold_fact_order_items(s["order_items"], landings.landing("fx_rates"),
-                                                 landings.reporting_rate),
-                    layout, "gold", GOLD_TABLES["fact"])
+    gold = {
+        "dates": layers.gold_dim_date(s["calendar"]),
+        "products": layers.gold_dim_products(s["products"], s["brands"], s["category"]),
+        "customers": layers.gold_dim_customers(s["customers"], landings.landing("region_map")),
+        "fact": layers.gold_fact_order_items(s["order_items"], landings.landing("fx_rates"),
+                                             landings.reporting_rate),
+    }
+    _write_all([lambda k=k, df=df: overwrite_table(df, layout, "gold", GOLD_TABLES[k])
+                for k, df in gold.items()], parallel)
     return publish_reporting_view(spark, layout)
 
 
