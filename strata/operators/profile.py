@@ -48,10 +48,10 @@ def key_uniqueness(tables: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     for table_name, (df, key) in tables.items():
         dups = (df.groupBy(key.alias("key_value")).agg(F.count(F.lit(1)).alias("occurrences"))
                 .where(F.col("occurrences") > 1))
-        verdict = dups.agg(F.count(F.lit(1)).alias("_repeated"))
+        summary = dups.agg(F.count(F.lit(1)).alias("_repeated"))
         listed = dups.select(F.lit(table_name).alias("table_name"), "key_value",
                              "occurrences", F.lit(False).alias("is_unique"))
-        clean = verdict.where(F.col("_repeated") == 0).select(
+        clean = summary.where(F.col("_repeated") == 0).select(
             F.lit(table_name).alias("table_name"), F.lit(None).cast("string").alias("key_value"),
             F.lit(0).cast("bigint").alias("occurrences"), F.lit(True).alias("is_unique"))
         parts.append(listed.unionByName(clean))

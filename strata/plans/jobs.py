@@ -469,3 +469,14 @@ def gold_schema_report(spark: SparkSession, landing_dir: str) -> DataFrame:
               "gld_dim_date": r.gold_dates(), "gld_fact_order_items": r.gold_fact(),
               VIEW_NAME: r.view()}
     return quality.gold_schema_report(spark, tables)
+
+
+def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per landed order-item file: lines, keys, unparsed times and surviving lines."""
+    r = _retail(spark, landing_dir)
+    return quality.landing_file_audit(r.landing("order_items"), r.order_item_survivors())
+
+
+def monthly_channel_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly net SGD per sales channel and its share of the month."""
+    return reports.monthly_channel_mix(_retail(spark, landing_dir).gold_fact())

@@ -1,6 +1,6 @@
 """Data-quality reports: key audits, NULL and domain profiles, reconciliation.
 
-The reference checks were printed for a person to read; here each is a
+Quality checks are often printed for a person to read; here each is a
 DataFrame that a job can store, diff or alert on.  None of them blocks a load.
 """
 
@@ -27,7 +27,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def raw_key_uniqueness_audit(landings: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw dimension landing: repeated key values (raw text) and a verdict."""
+    """Per raw dimension landing: repeated key values (raw text) and whether the key is unique."""
     tables = {}
     for entity in specs.DIMENSIONS:
         (key,) = entity.key
@@ -261,3 +261,20 @@ def gold_schema_report(spark: SparkSession, tables: Mapping[str, DataFrame]) ->
             for pos, col, dtype in describe_columns(df)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
+
+
+def landing_file_audit(landing_items: DataFrame, survivors: DataFrame) -> DataFrame:
+    """One row per landed order-item file: lines, keys, parse gaps and how many lines won.
+
+    ``lines_surviving`` counts the file's lines kept by the silver dedupe, so
+    a file whose lines were all superseded by later files shows 0.
+    """
+    ts = parse_timestamp("order_ts", specs.ORDER_TS_FORMATS)
+    per_file = landing_items.groupBy("file_name", LANDED).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(F.struct(*[F.col(k) for k in ORDER_ITEM_KEY])).alias("distinct_keys"),
+        F.count_if(F.col("order_ts").isNotNull() & ts.isNull()).alias("unparsed_order_ts"))
+    kept = survivors.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_surviving"))
+    return (per_file.join(kept, "file_name", "left").fillna(0, subset=["lines_surviving"])
+            .select("file_name", F.col(LANDED).alias("landed_at"), "lines", "distinct_keys",
+                    "unparsed_order_ts", "lines_surviving"))

@@ -171,3 +171,18 @@ def approx_net_amount_quantiles(fact: DataFrame, probabilities: Sequence[float]
     names = [f"p{int(round(p * 100))}" for p in probabilities]
     return per.select("currency", "lines",
                       *[F.col("_q")[i].cast("double").alias(nm) for i, nm in enumerate(names)])
+
+
+def monthly_channel_mix(fact: DataFrame) -> DataFrame:
+    """Per month and raw channel: net SGD and its share of the month's net SGD.
+
+    Lines without an SGD amount or a date are left out; the share is NULL
+    when the month's total is zero.
+    """
+    monthly = (fact.where(F.col("net_amount_sgd").isNotNull()
+                          & F.col("transaction_date").isNotNull())
+               .groupBy(month_start("transaction_date").alias("month"), "channel")
+               .agg(_lines(), _sum_sgd()))
+    total = F.sum("net_sgd").over(Window.partitionBy("month"))
+    return monthly.withColumn(
+        "share", F.when(total != 0, F.col("net_sgd") / total).cast("double"))

@@ -1,4 +1,4 @@
-"""Keyed merges against a brute-force, one-batch-at-a-time reference."""
+"""Keyed merges against a brute-force, one-batch-at-a-time model."""
 
 from __future__ import annotations
 
