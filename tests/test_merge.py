@@ -13,10 +13,6 @@ from strata.operators.merge import BatchConflict, audit_changes, insert_missing,
 SCHEMA = "k string, v int, b int"
 
 
-class Conflict(Exception):
-    pass
-
-
 def sequential(batches: list[list[tuple]], mode: str) -> tuple[list[tuple], int]:
     """Apply batches one by one; returns the state and how many were applied."""
     state: list[tuple] | None = None
