@@ -13,9 +13,10 @@ Semantics follow SQL ``MERGE`` on plain key equality:
 :func:`replay` applies a whole sequence of ordered batches in one pass, with
 the same result as applying them one after the other: for each key only its
 first appearance (how many rows it inserted) and its last appearance (which
-row wins) matter.  One shuffle by key handles any number of batches; the
-table side joins on the key, so a table bucketed or partitioned by the key
-does not need to move.
+row wins) matter.  One shuffle by key over the batch rows handles any number
+of batches.  When the batch is provably small it is broadcast and the stored
+table is only scanned (anti and semi joins on the key); otherwise the table
+and the batch meet in one full outer join.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.sources.lookups import broadcast_if_small
+from strata.sources.lookups import broadcast_if_small, is_small
 
 ORD = "_batch"
 
@@ -81,8 +82,9 @@ def first_conflict(table: DataFrame | None, rows: DataFrame, keys: Sequence[str]
         F.min(ORD).alias("_first"),
         F.array_sort(F.collect_list(F.when(F.col("_n") >= 2, F.col(ORD)))).alias("_dups"))
     if table is not None:
-        stored = (table.where(_not_null(keys)).select(*keys).distinct()
-                  .withColumn("_stored", F.lit(True)))
+        batch_keys = broadcast_if_small(per_key.select(*keys))
+        stored = (table.where(_not_null(keys)).select(*keys).join(batch_keys, keys, "left_semi")
+                  .distinct().withColumn("_stored", F.lit(True)))
         per_key = per_key.join(stored, keys, "left")
     else:
         per_key = per_key.withColumn("_stored", F.lit(False))
@@ -92,34 +94,54 @@ def first_conflict(table: DataFrame | None, rows: DataFrame, keys: Sequence[str]
     return per_key.agg(F.min(fail)).collect()[0][0]
 
 
-def _merge_upsert(table: DataFrame | None, rows: DataFrame, keys: list[str],
-                  columns: list[str]) -> DataFrame:
-    keyed = rows.where(_not_null(keys))
-    unkeyed = rows.where(~_not_null(keys)).select(*columns)
+def _winners(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per non-NULL key: the row of its last batch, and how many rows it inserts.
+
+    A key first seen in a batch inserts that batch's rows; later batches
+    replace them, so a key seen again keeps ``_copies`` copies of its last row.
+    """
     w = Window.partitionBy(*keys)
-    keyed = (keyed.withColumn("_first", F.min(ORD).over(w))
+    keyed = (rows.where(_not_null(keys)).withColumn("_first", F.min(ORD).over(w))
              .withColumn("_last", F.max(ORD).over(w)))
     keyed = keyed.withColumn("_n_first", F.sum(F.when(F.col(ORD) == F.col("_first"), 1)).over(w))
-    winners = (keyed.where(F.col(ORD) == F.col("_last"))
-               .withColumn("_copies", F.when(F.col("_last") > F.col("_first"), F.col("_n_first"))
-                           .otherwise(F.lit(1)))
-               .select(*columns, "_copies"))
+    return (keyed.where(F.col(ORD) == F.col("_last"))
+            .withColumn("_copies", F.when(F.col("_last") > F.col("_first"), F.col("_n_first"))
+                        .otherwise(F.lit(1)))
+            .select(*columns, "_copies"))
+
+
+def _repeat(df: DataFrame, columns: list[str]) -> DataFrame:
+    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*columns))
+
+
+def _merge_upsert(table: DataFrame | None, rows: DataFrame, keys: list[str],
+                  columns: list[str]) -> DataFrame:
+    unkeyed = rows.where(~_not_null(keys)).select(*columns)
+    winners = _winners(rows, keys, columns)
     if table is None:
-        merged = winners
-    else:
-        t = table.select(*columns).alias("t")
-        s = winners.withColumn("_in_s", F.lit(True)).alias("s")
-        cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
-        joined = t.join(s, cond, "full_outer")
-        in_s = F.col("s._in_s").isNotNull()
-        merged = joined.select(
-            *[F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns],
-            # A replaced stored row stays one row; an inserted key keeps its copies.
-            F.when(in_s & F.col(f"t.{keys[0]}").isNull(), F.col("s._copies"))
-             .otherwise(F.lit(1)).alias("_copies"))
-    merged = (merged.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-              .select(*columns))
-    return merged.unionByName(unkeyed)
+        return _repeat(winners, columns).unionByName(unkeyed)
+    stored = table.select(*columns)
+    if is_small(winners):
+        # A bounded batch: broadcast it and scan the stored table without shuffling it.
+        batch_keys = F.broadcast(winners.select(*keys))
+        untouched = stored.join(batch_keys, keys, "left_anti")
+        hit = stored.select(*keys).join(batch_keys, keys, "left_semi")
+        replaced = hit.join(F.broadcast(winners.drop("_copies")), keys, "inner")
+        matched = broadcast_if_small(hit.distinct())
+        inserted = _repeat(winners.join(matched, keys, "left_anti"), columns)
+        return (untouched.unionByName(replaced.select(*columns)).unionByName(inserted)
+                .unionByName(unkeyed))
+    t = stored.alias("t")
+    s_ = winners.withColumn("_in_s", F.lit(True)).alias("s")
+    joined = t.join(s_, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "full_outer")
+    in_s = F.col("s._in_s").isNotNull()
+    merged = joined.select(
+        *[F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns],
+        # A replaced stored row stays one row; an inserted key keeps its copies.
+        F.when(in_s & F.col(f"t.{keys[0]}").isNull(), F.col("s._copies"))
+         .otherwise(F.lit(1)).alias("_copies"))
+    return _repeat(merged, columns).unionByName(unkeyed)
 
 
 def _merge_insert_only(table: DataFrame | None, rows: DataFrame, keys: list[str],
@@ -131,8 +153,9 @@ def _merge_insert_only(table: DataFrame | None, rows: DataFrame, keys: list[str]
               .where(F.col(ORD) == F.col("_first")).select(*columns))
     if table is None:
         return firsts.unionByName(unkeyed)
-    stored = table.where(_not_null(keys)).select(*keys).distinct()
-    fresh = firsts.join(stored, keys, "left_anti")
+    batch_keys = broadcast_if_small(firsts.select(*keys).distinct())
+    stored = table.where(_not_null(keys)).select(*keys).join(batch_keys, keys, "left_semi")
+    fresh = firsts.join(stored.distinct(), keys, "left_anti")
     return table.select(*columns).unionByName(fresh).unionByName(unkeyed)
 
 

@@ -32,21 +32,28 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is provably bounded.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` provably fits a broadcast.
 
     The bound is the optimizer's estimate when that is at most ``max_bytes``
     (no job runs); otherwise a bounded job (``limit(max_rows + 1).count()``)
-    counts rows.  A relation over both bounds is returned unmarked, so the
-    planner (and adaptive execution) picks a shuffle join instead.
+    counts rows.
     """
     estimate = estimated_bytes(df)
     if estimate is not None and estimate <= max_bytes:
-        return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+        return True
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when :func:`is_small`; otherwise leave it unmarked.
+
+    An unmarked relation goes to the planner, which (with adaptive execution)
+    picks a shuffle join instead.
+    """
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def single_value(df: DataFrame, column: str, what: str) -> object:

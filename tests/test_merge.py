@@ -124,3 +124,24 @@ def test_replay_over_stored_table(spark):
     result = replay(table, rows, ["k"], order=["b"], columns=["k", "v"])
     got = sorted(map(tuple, result.table.where(F.col("k").isNotNull()).collect()))
     assert got == [("a", 5), ("n", 7), ("z", 0)]
+
+
+@pytest.mark.parametrize("mode", ["upsert", "insert_only"])
+@pytest.mark.parametrize("seed", range(3))
+def test_replay_over_table_without_broadcast(spark, monkeypatch, mode, seed):
+    """The shuffle-join plan for batches too large to broadcast gives the same rows."""
+    import strata.operators.merge as merge
+    rnd = random.Random(100 + seed)
+    keys = ["a", "b", "c", "d", None]
+    stored = [(rnd.choice(keys), rnd.randint(0, 9)) for _ in range(5)]
+    raw = [[(rnd.choice(keys), rnd.randint(0, 9)) for _ in range(rnd.randint(1, 4))]
+           for _ in range(3)]
+    expected, applied = sequential([stored] + raw, mode)
+    rows = [(k, v, i + 1) for i, batch in enumerate(raw) for (k, v) in batch]
+    for small in (True, False):
+        monkeypatch.setattr(merge, "is_small", lambda df, *a, **k: small)
+        result = replay(frame(spark, stored), spark.createDataFrame(rows, SCHEMA), ["k"],
+                        order=["b"], columns=["k", "v"], mode=mode)
+        assert result.applied == applied - 1
+        got = sorted(map(tuple, result.table.collect()), key=repr)
+        assert got == sorted(map(tuple, expected), key=repr)
