@@ -56,6 +56,9 @@ def number_batches(batches: DataFrame, order: Sequence[str]) -> tuple[DataFrame,
     The ordinal is computed over the distinct batches only (one row per
     landed file), never over the rows.
     """
+    if list(order) == [ORD]:
+        # Already numbered (e.g. a single batch).
+        return batches, batches.select(ORD).distinct()
     ids = batches.select(*order).distinct()
     ids = ids.withColumn(ORD, F.row_number().over(Window.orderBy(*[F.col(c) for c in order])))
     rows = batches.join(broadcast_if_small(ids), list(order), "inner")
@@ -180,7 +183,7 @@ def replay(table: DataFrame | None, batches: DataFrame, keys: Sequence[str], *,
         bad = first_conflict(table, rows, keys)
         if bad is not None:
             applied = bad - 1
-            found = ids.where(F.col(ORD) == bad).collect()[0].asDict()
+            found = ids.where(F.col(ORD) == bad).limit(1).collect()[0].asDict()
             conflict = {c: found[c] for c in order}
             rows = rows.where(F.col(ORD) < bad)
     if applied is None:
@@ -200,8 +203,8 @@ def upsert(table: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFram
     Raises :class:`BatchConflict` when a stored row has two or more matching
     source rows.
     """
-    batch = source.select(*table.columns).withColumn("_one", F.lit(1))
-    result = replay(table, batch, keys, order=["_one"], columns=table.columns)
+    batch = source.select(*table.columns).withColumn(ORD, F.lit(1))
+    result = replay(table, batch, keys, order=[ORD], columns=table.columns)
     if result.conflict is not None:
         raise BatchConflict("two source rows match one stored row")
     return result.table
@@ -209,8 +212,8 @@ def upsert(table: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFram
 
 def insert_missing(table: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert ``source`` rows whose key is not stored yet; stored rows unchanged."""
-    batch = source.select(*table.columns).withColumn("_one", F.lit(1))
-    return replay(table, batch, keys, order=["_one"], columns=table.columns,
+    batch = source.select(*table.columns).withColumn(ORD, F.lit(1))
+    return replay(table, batch, keys, order=[ORD], columns=table.columns,
                   mode="insert_only").table
 
 
