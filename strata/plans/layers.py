@@ -273,14 +273,14 @@ def transactions_denorm(fact: DataFrame, dates: DataFrame, products: DataFrame,
     """Each fact row with its date, product and customer attributes and hour of day.
 
     Inner joins: facts missing a dimension row drop out and repeated
-    dimension keys multiply rows.  The date dimension (one row per day) is
-    broadcast after a size check; product and customer sides are left to the
-    planner, which broadcasts them when small and otherwise shuffles with
-    adaptive skew handling for hot keys.
+    dimension keys multiply rows.  Each dimension is broadcast only when its
+    size is provably bounded; a larger one meets the fact in a shuffle join,
+    where adaptive execution splits the partitions of hot keys (a guest
+    account, a best-selling product).
     """
     d = broadcast_if_small(dates.select("date_id", *VIEW_DATE_COLUMNS))
-    p = products.select("product_id", *VIEW_PRODUCT_COLUMNS)
-    c = customers.select("customer_id", *VIEW_CUSTOMER_COLUMNS)
+    p = broadcast_if_small(products.select("product_id", *VIEW_PRODUCT_COLUMNS))
+    c = broadcast_if_small(customers.select("customer_id", *VIEW_CUSTOMER_COLUMNS))
     joined = (fact.join(d, "date_id", "inner").join(p, "product_id", "inner")
               .join(c, "customer_id", "inner"))
     return joined.select(*FACT_COLUMNS, *VIEW_DATE_COLUMNS, *VIEW_PRODUCT_COLUMNS,
