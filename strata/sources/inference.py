@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strata.sources.landing import source_file
 
 # Candidate types, narrowest first.
 TYPE_LADDER = ("int", "bigint", "double", "date")
@@ -46,3 +49,19 @@ def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None,
 def apply_types(df: DataFrame, types: dict[str, str], date_format: str = DATE_FORMAT) -> list[Column]:
     """Columns converted to their inferred types, in ``types`` order."""
     return [parse_as(F.col(n), t, date_format).alias(n) for n, t in types.items()]
+
+
+def read_csv_inferred(spark: SparkSession, path: str, *, root: str | None = None,
+                      sep: str = ",") -> DataFrame:
+    """A headered CSV folder with column names from the header and types from the data.
+
+    Every field is read as text first, then each column gets the narrowest
+    fitting type (:func:`infer_text_types`); ``file_name`` keeps each row's
+    source file.
+    """
+    header = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    raw = (spark.read.schema(text).option("header", True).option("sep", sep).csv(path)
+           .select(*header, source_file(root).alias("file_name")))
+    types = infer_text_types(raw, header)
+    return raw.select(*apply_types(raw, types), "file_name")

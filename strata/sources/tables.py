@@ -118,3 +118,17 @@ def publish_view(spark: SparkSession, name: str, query: str) -> str:
 def describe_columns(df: DataFrame) -> list[tuple[int, str, str]]:
     """(position, name, Spark SQL type) for each column, positions from 1."""
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+
+
+def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run ``query`` with each DataFrame exposed as a temporary view of its keyword name."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
+def replace_table_as(spark: SparkSession, layout: Layout, layer: str, table: str, query: str,
+                     **frames: DataFrame) -> str:
+    """Replace a layer table, schema included, with the result of a SQL query."""
+    return overwrite_table(sql_over_views(spark, query, **frames), layout, layer, table,
+                           evolve=False)

@@ -52,3 +52,28 @@ def test_view_reflects_current_table(spark, scratch_dir):
     assert [r.w for r in spark.table(view).collect()] == [10]
     overwrite_table(spark.createDataFrame([(2,)], "v int"), layout, "gold", "t")
     assert [r.w for r in spark.table(view).collect()] == [20]
+
+
+def test_replace_table_as_replaces_schema(spark, scratch_dir):
+    from strata.sources.tables import replace_table_as
+    layout = Layout(root=scratch_dir, prefix="rta_")
+    items = spark.createDataFrame([("p1", 2), ("p2", 3)], "id string, qty int")
+    name = replace_table_as(spark, layout, "gold", "t", "SELECT id, qty * 10 AS units FROM items",
+                            items=items)
+    assert spark.table(name).columns == ["id", "units"]
+    replace_table_as(spark, layout, "gold", "t", "SELECT id FROM items", items=items)
+    assert spark.table(name).columns == ["id"]
+
+
+def test_read_csv_inferred(spark, scratch_dir):
+    import os
+
+    from strata.sources.inference import read_csv_inferred
+    os.makedirs(f"{scratch_dir}/quotes")
+    with open(f"{scratch_dir}/quotes/q1.csv", "w") as f:
+        f.write("day,ticker,close,volume\n2024-01-02,ABC,10.5,100\n2024-01-03,ABC,NA,\n")
+    df = read_csv_inferred(spark, f"{scratch_dir}/quotes", root=scratch_dir)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("day", "date"), ("ticker", "string"), ("close", "string"), ("volume", "int"),
+        ("file_name", "string")]
+    assert sorted(r.volume or 0 for r in df.collect()) == [0, 100]
