@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.merge import BatchConflict, audit_changes, replay, upsert
+from strata.operators.merge import ORD, BatchConflict, audit_changes, replay, upsert
 from strata.plans import specs
 from strata.plans.specs import Entity
 from strata.sources.landing import FILE, LANDED, declared
@@ -98,15 +98,22 @@ class IncrementalLoad:
             head = self.store.head()
             return LoadReport(0, None if head is None else head.version)
         table = self.store.read() if self.store.exists() else None
-        result = replay(table, batch_rows(self.spec, pending, at), self.spec.key, order=ORDER,
+        # The pending file list is already in hand (one entry per landed file),
+        # so batches are numbered from it rather than by a global sort.
+        ordinals = self.spark.createDataFrame(
+            [(f, t, i + 1) for i, (f, t) in enumerate(files)],
+            f"_file string, _landed_at timestamp_ntz, {ORD} int")
+        rows = batch_rows(self.spec, pending, at).join(broadcast_if_small(ordinals), ORDER)
+        result = replay(table, rows.drop(*ORDER), self.spec.key, order=[ORD],
                         columns=self.spec.columns, mode=self.spec.mode)
         version = None
         if result.applied:
             version = self.store.commit(result.table, sources=files[:result.applied])
         if result.conflict is not None:
+            failed = files[result.applied]
             raise BatchConflict(
-                f"{result.conflict['_file']} holds two rows for one stored "
-                f"{'/'.join(self.spec.key)}; files before it are applied", result.conflict)
+                f"{failed[0]} holds two rows for one stored {'/'.join(self.spec.key)}; "
+                "files before it are applied", {"_file": failed[0], "_landed_at": failed[1]})
         return LoadReport(result.applied, version)
 
     def table(self) -> DataFrame:
