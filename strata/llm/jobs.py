@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, line_dedup, near_dedup, piece_tokens
+from strata.llm import (
+    chat_format, decontamination, language_id, line_dedup, near_dedup, piece_tokens, pseudo_likelihood, quality_rules,
+    repeated_spans, sharding,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +56,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates of every document, named by its least doc_id."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendered conversations, without those that a longer one continues or repeats."""
+    return chat_format.render(_table(spark, folder, "conversations"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether the base and the learned quality rules keep it."""
+    return quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in 24 shards of equally many rows that keep equal texts together."""
+    return sharding.assign(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a model of the whole corpus."""
+    return pseudo_likelihood.score(_table(spark, folder, "documents"))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove strings of 100 bytes or more that stand earlier in the documents, and digest what is left."""
+    return repeated_spans.drop_repeated(_table(spark, folder, "documents")).drop("kept")
