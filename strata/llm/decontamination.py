@@ -35,44 +35,45 @@ class Segment:
     def __init__(self, starts: np.ndarray, terms: list[bytes], counts: np.ndarray, positions: np.ndarray) -> None:
         self.starts = starts
         self._term = {term: i for i, term in enumerate(terms)}
-        self._counts = counts
+        self._counts = counts.tolist()
+        self._ends = np.cumsum(counts).tolist()
         self._positions = positions
-        self._ends = np.cumsum(counts)
 
-    def lists(self, words: tuple[bytes, ...]) -> list[tuple[int, np.ndarray]] | None:
-        """(place in the phrase, positions), rarest word first; None if a word is missing."""
-        found = [self._term.get(word) for word in words]
-        if None in found:
-            return None
-        order = sorted(range(len(words)), key=lambda i: self._counts[found[i]])
-        return [(i, self._positions[self._ends[found[i]] - self._counts[found[i]]:self._ends[found[i]]])
-                for i in order]
+    def _places(self, words: tuple[bytes, ...]) -> list[tuple[int, int, int]]:
+        """(occurrences, term, place in the phrase) of the words, rarest first; empty if one is missing."""
+        found = [self._term.get(word, -1) for word in words]
+        if min(found, default=-1) < 0:
+            return []
+        return sorted((self._counts[term], term, place) for place, term in enumerate(found))
+
+    def _list(self, term: int) -> np.ndarray:
+        end = self._ends[term]
+        return self._positions[end - self._counts[term]:end]
 
     def phrase(self, words: tuple[bytes, ...]) -> np.ndarray:
         """Positions where the words stand next to each other in this order."""
-        lists = self.lists(words)
-        if not lists:
-            return np.empty(0, np.int64)
-        place, positions = lists[0]
-        starts = positions.astype(np.int64) - place
-        for place, positions in lists[1:]:
-            at = np.searchsorted(positions, starts + place)
-            at[at == len(positions)] = 0
-            starts = starts[positions[at] == starts + place]
+        starts = np.empty(0, np.int32)
+        for n, (_, term, place) in enumerate(self._places(words)):
+            positions = self._list(term)
+            if n == 0:
+                starts = positions - np.int32(place)
+                continue
+            wanted = starts + np.int32(place)
+            starts = starts[positions.take(positions.searchsorted(wanted), mode="clip") == wanted]
             if not len(starts):
                 break
-        return starts
+        return starts.astype(np.int64)
 
     def near(self, words: tuple[bytes, ...], within: int) -> np.ndarray:
         """First positions of stretches of at most ``within`` words that hold all the words, in any order."""
-        lists = self.lists(tuple(dict.fromkeys(words)))
+        lists = [self._list(term) for _, term, _ in self._places(tuple(dict.fromkeys(words)))]
         if not lists:
             return np.empty(0, np.int64)
         found: list[np.ndarray] = []
-        for _, anchor in lists:
+        for anchor in lists:
             start = anchor.astype(np.int64)
             limit = np.minimum(start + within, self._document_end(start))
-            for _, positions in lists:
+            for positions in lists:
                 at = np.searchsorted(positions, start)
                 inside = at < len(positions)
                 inside[inside] = positions[at[inside]] < limit[inside]
@@ -173,7 +174,8 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, within:
 
 def _occurrences(segment: Segment, doc_ids: list[int], n_words: list[int],
                  windows: dict[tuple[bytes, ...], set[str | None]], within: int | None) -> pa.RecordBatch:
-    hit = np.zeros(int(segment.starts[-1]) + n_words[-1] + 1, bool)
+    ends = segment.starts + np.array(n_words)
+    hit = np.zeros(int(ends[-1]) + 1, bool)
     items: dict[int, set[str | None]] = {}
     for words, names in windows.items():
         starts = segment.phrase(words) if within is None else segment.near(words, within)
@@ -182,7 +184,7 @@ def _occurrences(segment: Segment, doc_ids: list[int], n_words: list[int],
         owners = np.searchsorted(segment.starts, starts, side="right") - 1
         for step in range(len(words) if within is None else within):
             at = starts + step
-            hit[at[at < segment.starts[owners] + np.array(n_words)[owners]]] = True
+            hit[at[at < ends[owners]]] = True
         for owner in np.unique(owners).tolist():
             items.setdefault(owner, set()).update(names)
     docs = sorted(items)
