@@ -31,12 +31,6 @@ def null_counts(df: DataFrame, table_name: str, columns: Sequence[str] | None =
         F.col("_rows").alias("row_count"))
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "occurrences") -> DataFrame:
-    """Key values held by more than one row, with their row count; NULL is one group."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-            .where(F.col(name) > 1))
-
-
 def key_uniqueness(tables: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     """Whether each table's key is unique, listing every repeated key value.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ def _retail(spark: SparkSession, landing_dir: str) -> Retail:
 # ------------------------------------------------------------ layer loads
 
 
-def _write(spark: SparkSession, landing_dir: str, df: DataFrame, layer: str, table: str) -> DataFrame:
+def _write(spark: SparkSession, landing_dir: str, df: DataFrame, layer: str, table: str,
+           evolve: bool = True) -> DataFrame:
     layout = warehouse_for(spark, landing_dir)
-    return spark.table(overwrite_table(df, layout, layer, table))
+    return spark.table(overwrite_table(df, layout, layer, table, evolve=evolve))
 
 
 def _bronze_job(entity: specs.Entity):
@@ -83,7 +84,7 @@ def gold_fact_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
 def gold_dim_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Build and store the gold product dimension (replaced as a whole)."""
     r = _retail(spark, landing_dir)
-    return _write(spark, landing_dir, r.gold_products(), "gold", "gld_dim_products")
+    return _write(spark, landing_dir, r.gold_products(), "gold", "gld_dim_products", evolve=False)
 
 
 def gold_dim_customers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def publish_reporting_view(spark: SparkSession, layout: Layout) -> str:
     """Store the reporting view over the current gold tables."""
     names = {k: layout.name("gold", t) for k, t in GOLD_TABLES.items()}
     return publish_view(spark, layout.name("gold", VIEW_NAME),
-                        layers.TRANSACTIONS_DENORM_SQL.format(**names))
+                        layers.transactions_denorm_sql(**names))
 
 
 def transactions_denorm(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -151,13 +152,18 @@ def _write_all(writes: list[Callable[[], str]], parallel: int) -> list[str]:
 
     Spark schedules jobs submitted from different driver threads
     concurrently, so small writes overlap their planning and commit work.
-    The first failure is raised after the running writes finish.
+    After a failure no further write starts, and the failure is raised once the
+    running ones finish.
     """
     if parallel <= 1:
         return [w() for w in writes]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         futures = [pool.submit(w) for w in writes]
-        return [f.result() for f in futures]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        for future in futures:
+            future.cancel()
+        failed = [f for f in futures if not f.cancelled() and f.exception()]
+        return [f.result() for f in failed or futures]
 
 
 def refresh_star_schema(spark: SparkSession, landings: Retail, layout: Layout,
@@ -459,7 +465,8 @@ def customers_missing_id(spark: SparkSession, landing_dir: str) -> DataFrame:
 def negative_value_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Negative ratings and weeks before and after cleaning."""
     r = _retail(spark, landing_dir)
-    return quality.negative_value_check(r.bronze_all, r.silver_all)
+    names = ("products", "calendar")
+    return quality.negative_value_check({n: r.bronze(n) for n in names}, {n: r.silver(n) for n in names})
 
 
 def gold_schema_report(spark: SparkSession, landing_dir: str) -> DataFrame:

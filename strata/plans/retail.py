@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from strata.plans import layers, specs
 from strata.session import warehouse_root
-from strata.sources.landing import file_landing_times, read_landing_table
+from strata.sources.landing import LANDED, file_landing_times, read_landing_table
 from strata.sources.tables import Layout
 
 LANDING_NAMES = [e.landing for e in specs.ENTITIES] + ["region_map", "fx_rates", "stock_quotes"]
@@ -72,16 +72,20 @@ class Retail:
         if name == "calendar":
             return layers.silver_calendar(b, self.landing_times(name))
         if name == "order_items":
-            return layers.silver_order_items(b, self.landing_times(name), self.at)
+            return layers.silver_order_items(self._timed_order_items(), processed_at=self.at)
         raise KeyError(name)
 
     @cached_property
     def silver_all(self) -> dict[str, DataFrame]:
         return {e.landing: self.silver(e.landing) for e in specs.ENTITIES}
 
+    def _timed_order_items(self) -> DataFrame:
+        """Bronze order items that keep their landing time, which ranks re-sent lines."""
+        entity = specs.ORDER_ITEMS
+        return layers.bronze(entity, self.landing("order_items"), self.at, keep=(LANDED,))
+
     def order_item_survivors(self) -> DataFrame:
-        return layers.order_item_survivors(self.bronze("order_items"),
-                                           self.landing_times("order_items"))
+        return layers.order_item_survivors(self._timed_order_items()).drop(LANDED)
 
     # -- gold --------------------------------------------------------------
     @cached_property

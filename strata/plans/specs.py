@@ -87,23 +87,3 @@ NOT_AVAILABLE = "Not Available"
 OTHER_REGION = "Other"
 # Reporting currency of the gold fact.
 REPORTING_CURRENCY = "SGD"
-
-# INR per unit of each currency, fixed as of 2025-10-15 (used when no rate table is given).
-INR_RATES = {"INR": 1.00, "AED": 24.18, "AUD": 57.55, "CAD": 62.93, "GBP": 117.98,
-             "SGD": 68.18, "USD": 88.29}
-# Sales region by country and state code (used when no region table is given).
-REGIONS = {
-    "India": {"MH": "West India", "GJ": "West India", "RJ": "West India",
-              "KA": "South India", "TN": "South India", "TS": "South India",
-              "AP": "South India", "KL": "South India",
-              "UP": "North India", "WB": "North India", "DL": "North India"},
-    "Australia": {"VIC": "SouthEast", "WA": "West", "NSW": "East", "QLD": "NorthEast"},
-    "United Kingdom": {"ENG": "England", "WLS": "Wales", "NIR": "Northern Ireland",
-                       "SCT": "Scotland"},
-    "United States": {"MA": "NorthEast", "FL": "South", "NJ": "NorthEast", "CA": "West",
-                      "NY": "NorthEast", "TX": "South"},
-    "United Arab Emirates": {"AUH": "Abu Dhabi", "DU": "Dubai", "SHJ": "Sharjah"},
-    "Singapore": {"SG": "Singapore"},
-    "Canada": {"BC": "West", "AB": "West", "ON": "East", "QC": "East", "NS": "East",
-               "IL": "Other"},
-}

@@ -67,8 +67,9 @@ def declared(df: DataFrame, schema: StructType) -> list[Column]:
 
 
 def with_lineage(landing: DataFrame, schema: StructType, *, file_as: str, time_as: str,
-                 time_first: bool = False, at: Column | None = None) -> DataFrame:
-    """Declared data columns plus the source file and a load-time stamp.
+                 time_first: bool = False, at: Column | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Declared data columns plus the source file, a load-time stamp and the ``keep`` columns.
 
     The stamp is ``current_timestamp()`` unless ``at`` is given; Spark
     evaluates it once per query, so every row of one load shares it.
@@ -76,7 +77,7 @@ def with_lineage(landing: DataFrame, schema: StructType, *, file_as: str, time_a
     stamp = (F.current_timestamp() if at is None else at).alias(time_as)
     file = F.col(FILE).alias(file_as)
     audit = [stamp, file] if time_first else [file, stamp]
-    return landing.select(*declared(landing, schema), *audit)
+    return landing.select(*declared(landing, schema), *audit, *keep)
 
 
 def file_landing_times(landing: DataFrame) -> DataFrame:
@@ -86,14 +87,3 @@ def file_landing_times(landing: DataFrame) -> DataFrame:
     keep only the file name, so this small log restores the landing time.
     """
     return landing.groupBy(FILE).agg(F.max(LANDED).alias(LANDED))
-
-
-def landing_batches(landing: DataFrame) -> DataFrame:
-    """The distinct landings (one per file arrival), ordered by arrival."""
-    return landing.select(FILE, LANDED).distinct()
-
-
-def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}; have {df.columns}")

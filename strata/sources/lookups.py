@@ -2,58 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups are broadcast only when estimated at most this many bytes (Spark's own
-# default broadcast threshold) or counted at most this many rows.
+# Spark's own default broadcast threshold.
 BROADCAST_MAX_BYTES = 10 * 1024 * 1024
-BROADCAST_MAX_ROWS = 200_000
-
-
-def lookup_table(spark: SparkSession, mapping: Mapping, columns: list[str]) -> DataFrame:
-    """A flat (``{k: v}``) or two-level (``{k1: {k2: v}}``) dictionary as rows."""
-    rows = []
-    for k, v in mapping.items():
-        if isinstance(v, Mapping):
-            rows.extend((k, k2, v2) for k2, v2 in v.items())
-        else:
-            rows.append((k, v))
-    return spark.createDataFrame(rows, columns)
-
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate for ``df`` (what the planner uses to broadcast)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
 
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-             max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """Whether ``df`` provably fits a broadcast.
-
-    The bound is the optimizer's estimate when that is at most ``max_bytes``
-    (no job runs); otherwise a bounded job (``limit(max_rows + 1).count()``)
-    counts rows.
-    """
-    estimate = estimated_bytes(df)
-    if estimate is not None and estimate <= max_bytes:
-        return True
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether the optimizer's size estimate allows a broadcast; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast when :func:`is_small`; otherwise leave it unmarked.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when :func:`is_small`.
 
-    An unmarked relation goes to the planner, which (with adaptive execution)
-    picks a shuffle join instead.
+    An unmarked relation goes to the planner; adaptive execution still
+    broadcasts it when it turns out small at run time, and shuffles otherwise.
     """
-    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def single_value(df: DataFrame, column: str, what: str) -> object:

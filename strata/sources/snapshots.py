@@ -17,11 +17,10 @@ control and old folders are kept until removed by their owner.
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +48,6 @@ class SnapshotTable:
         self.log_path = f"{self.location}/_log"
         self.partition_by = list(partition_by or [])
         self._head: Row | None = None
-        self._head_from_log = False
 
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame | None:
@@ -58,26 +56,14 @@ class SnapshotTable:
         except AnalysisException:
             return None
 
-    def head(self, from_log: bool = False) -> Row | None:
-        """The newest commit (cached after the first read; one writer is assumed).
+    def head(self) -> Row | None:
+        """The newest commit in the log (cached after the first read; one writer is assumed).
 
-        Without ``from_log`` the folder the catalog table points at may stand
-        in for it, which saves reading the log; commits always use the log.
+        The log alone decides: a crash after the log append can leave the
+        catalog table one snapshot behind.
         """
-        if self._head is not None and (self._head_from_log or not from_log):
-            return self._head
-        if not from_log:
-            registered = self._registered_version()
-            if registered is not None:
-                self._head = Row(version=registered[0], data_path=registered[1])
-                self._head_from_log = False
-                return self._head
-        log = self.log()
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        self._head = rows[0] if rows else None
-        self._head_from_log = True
+        if self._head is None and (log := self.log()) is not None:
+            self._head = log.orderBy(F.col("version").desc()).first()
         return self._head
 
     def exists(self) -> bool:
@@ -108,43 +94,25 @@ class SnapshotTable:
     def commit(self, df: DataFrame, *, sources: list[tuple[str, object]] | None = None,
                batch_id: int | None = None) -> int:
         """Write ``df`` as the next snapshot and commit it; returns its version."""
-        head = self.head(from_log=True)
+        head = self.head()
         version = 1 if head is None else head.version + 1
         path = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        written = Observation()
+        observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        writer = observed.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
         entry = [(version, path, [Row(file_name=f, landed_at=t) for f, t in (sources or [])],
-                  batch_id, None)]
+                  batch_id, written.get["rows"])]
         log_row = (self.spark.createDataFrame(entry, T.StructType(LOG_SCHEMA.fields[:-1]))
                    .withColumn("committed_at", F.current_timestamp())
                    .select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]))
         log_row.coalesce(1).write.mode("append").parquet(self.log_path)
         self._head = Row(**{f.name: v for f, v in zip(LOG_SCHEMA.fields, entry[0] + (None,))})
-        self._head_from_log = True
         self._register(path, df.schema)
         return version
 
-    def _registered_version(self) -> tuple[int, str] | None:
-        """Version and folder of the snapshot the catalog table points at, if any.
-
-        Only a snapshot folder of this table counts, and only once the log
-        exists (the log append is the commit point).
-        """
-        if not self.spark.catalog.tableExists(self.name):
-            return None
-        rows = [r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-                if r.col_name == "Location"]
-        if not rows:
-            return None
-        match = re.search(r"/v(\d{6})-[0-9a-f]{12}/?$", rows[0])
-        bare = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", rows[0])
-        own = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", self.location)
-        if match is None or not bare.startswith(own + "/"):
-            return None
-        return int(match.group(1)), f"{self.location}/{rows[0].rstrip('/').rsplit('/', 1)[-1]}"
-
     def schema(self):
         """Schema of the current snapshot, or None before the first commit."""
         head = self.head()
@@ -161,6 +129,10 @@ class SnapshotTable:
             if current and current[0].rstrip("/").endswith(path.split("://")[-1].rstrip("/")):
                 spark.sql(f"REFRESH TABLE {self.name}")
                 return
+            if schema is not None and not self.partition_by and spark.table(self.name).schema == schema:
+                spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
+                spark.sql(f"REFRESH TABLE {self.name}")
+                return
             # Dropping an external table removes only its catalog entry.
             spark.sql(f"DROP TABLE {self.name}")
         if schema is None or self.partition_by:

@@ -42,12 +42,11 @@ class Layout:
 
 
 def existing_schema(spark: SparkSession, name: str, location: str | None = None) -> StructType | None:
-    """Schema of a registered table, else of the latest snapshot at ``location``."""
-    if spark.catalog.tableExists(name):
+    """Schema of the latest snapshot at ``location``, else of the registered table."""
+    found = None if location is None else SnapshotTable(spark, name, location).schema()
+    if found is None and spark.catalog.tableExists(name):
         return spark.table(name).schema
-    if location is not None:
-        return SnapshotTable(spark, name, location).schema()
-    return None
+    return found
 
 
 def evolve_schema(df: DataFrame, existing: StructType | None) -> DataFrame:

@@ -77,3 +77,43 @@ def test_read_csv_inferred(spark, scratch_dir):
         ("day", "date"), ("ticker", "string"), ("close", "string"), ("volume", "int"),
         ("file_name", "string")]
     assert sorted(r.volume or 0 for r in df.collect()) == [0, 100]
+
+
+def test_a_crash_between_log_and_catalog_loses_no_commit(spark, scratch_dir, monkeypatch):
+    """The log append is the commit; the catalog may lag behind it after a crash."""
+    from strata.sources.snapshots import SnapshotTable
+
+    def table():
+        return SnapshotTable(spark, "crash_after_log", f"{scratch_dir}/t")
+
+    def rows(n):
+        return spark.range(n).toDF("id")
+
+    table().commit(rows(1))
+    with monkeypatch.context() as patch:
+        patch.setattr(SnapshotTable, "_register", lambda *_: (_ for _ in ()).throw(RuntimeError("lost")))
+        with pytest.raises(RuntimeError):
+            table().commit(rows(2))
+    assert table().read().count() == 2
+    assert table().commit(rows(3)) == 3
+    assert [r["rows_written"] for r in table().log().orderBy("version").collect()] == [1, 2, 3]
+
+
+def test_no_write_starts_after_a_failure():
+    import time
+
+    from strata.plans.jobs import _write_all
+
+    started = []
+
+    def fails():
+        raise RuntimeError("first write failed")
+
+    def writes():
+        started.append(1)
+        time.sleep(0.2)
+        return "done"
+
+    with pytest.raises(RuntimeError):
+        _write_all([fails] + [writes] * 11, parallel=2)
+    assert len(started) < 4
