@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,7 @@ def _features(part: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sets of shingles are similar enough, without the sets."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -103,10 +105,10 @@ def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
                     both = np.sort(np.concatenate([a, b]))
                     common = int((both[1:] == both[:-1]).sum())
                 keep.append(common >= threshold * (len(a) + len(b) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keep, pa.bool_())],
-                                             ["a", "b", "similar"])
+            yield batch.select(["a", "b", "low", "high"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.select("a", "b", "a_set", "b_set").mapInArrow(work, "a bigint, b bigint, similar boolean")
+    return pairs.select("a", "b", "a_set", "b_set", "low", "high").mapInArrow(
+        work, "a bigint, b bigint, low bigint, high bigint")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -151,32 +153,31 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
     members = scratch.save(buckets.join(shared, "bucket", "left_semi").withColumn("class", F.col("doc")))
     sets = scratch.save(features.select(F.col("doc_id").alias("doc"), "shingles").join(
         members.select("doc").distinct(), "doc", "left_semi"))
-    links = None
+    links = []
     centres_each = 1
     while True:
-        sizes = members.groupBy("class").agg(F.count("*").alias("size"))
-        order = F.struct("size", F.xxhash64("doc", F.lit(centres_each)).alias("order"), "doc", "class")
-        slot = F.pmod(F.xxhash64("doc", F.lit(-centres_each)), F.lit(centres_each))
         open_buckets = members.groupBy("bucket").agg(
             F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
         members = scratch.save(members.join(open_buckets, "bucket", "left_semi"))
         if members.isEmpty():
             break
-        centres = scratch.save(members.join(sizes, "class").groupBy("bucket", slot.alias("slot")).agg(
-            F.min(order).alias("c")).select("bucket", F.col("c.doc").alias("centre"), F.col("c.class").alias("side")))
+        # Members that nothing connects yet come first: they are what keeps a bucket open.
+        order = F.struct(F.col("class") != F.col("doc"), F.xxhash64("doc", F.lit(centres_each)), "doc", "class")
+        slot = F.pmod(F.xxhash64("doc", F.lit(-centres_each)), F.lit(centres_each))
+        centres = scratch.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(order).alias("c")).select(
+            "bucket", F.col("c.doc").alias("centre"), F.col("c.class").alias("side")))
         pairs = (members.join(centres, "bucket").where("class <> side")
-                 .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct())
-        compared = _similar(
+                 .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"),
+                         F.least("class", "side").alias("low"), F.greatest("class", "side").alias("high")).distinct())
+        found = scratch.save(_similar(
             pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set")), "b"), threshold)
-        found = scratch.save(compared.where("similar").select("a", "b"))
-        links = found if links is None else links.union(found)
-        classes = scratch.save(connected(links, scratch))
+            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set")), "b"), threshold))
+        links.append(found.select("a", "b"))
+        # Classes with one name are connected; that some connected ones still differ only costs comparisons.
+        hooks = found.groupBy(F.col("high").alias("class")).agg(F.min("low").alias("to"))
+        hooks = scratch.save(hooks.join(hooks.select(F.col("class").alias("to"), F.col("to").alias("further")), "to", "left")
+                             .select("class", F.coalesce("further", "to").alias("to")))
         members = (members.join(centres.select("bucket", F.col("centre").alias("doc")), ["bucket", "doc"], "left_anti")
-                   .join(classes.withColumnRenamed("node", "doc"), "doc", "left")
-                   .select("doc", "bucket", F.coalesce("component", "doc").alias("class")))
-        members = scratch.save(members)
-        centres_each *= 4
-    if links is None:
-        return members.select(F.col("doc").alias("a"), F.col("doc").alias("b"))
-    return links
+                   .join(hooks, "class", "left").select("doc", "bucket", F.coalesce("to", "class").alias("class")))
+        centres_each *= 8
+    return reduce(DataFrame.union, links, members.select(F.col("doc").alias("a"), F.col("doc").alias("b")))
