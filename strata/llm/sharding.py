@@ -28,12 +28,13 @@ def propagate(members: DataFrame, quota: int, shards: int, scratch: Scratch, rou
 
     A round works with one count per link and shard.  Groups larger than a
     shard's room fill it with as many members as fit and go on to the next shard.
-    A shard with less than a twentieth of its quota left takes no more.
+    Linked rows fill nine tenths of a quota, since a round's moves only meet it on
+    average; a shard with less than a twentieth of its quota left takes no more.
     """
     for turn in range(rounds):
         tally = scratch.save(members.groupBy("link", "shard").agg(F.count("*").alias("n")))
         held = {row["shard"]: row["n"] for row in tally.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [max(0, quota - held.get(s, 0)) for s in range(shards)]
+        room = [max(0, quota * 9 // 10 - held.get(s, 0)) for s in range(shards)]
         is_open = F.element_at(F.array(*[F.lit(r * 20 > quota) for r in room]), F.col("shard") + 1)
         rank = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
         wishes = tally.groupBy("link").agg(F.max(rank).alias("best"), F.max(F.when(is_open, rank)).alias("free"),

@@ -26,13 +26,13 @@ def test_rows_are_spread_evenly(request, table):
 
 
 def test_equal_texts_share_shards(spark):
-    """A group of a third of all rows needs 8 of 24 shards; small groups need one each."""
+    """A group of a third of all rows needs at least 8 of 24 shards, small groups one each."""
     paired = (F.col("id") % 3 == 1) & (F.col("id") < 1200)
     text = F.when(F.col("id") % 3 == 0, "common").when(
         paired, F.concat(F.lit("pair "), (F.col("id") / 6).cast("int"))).otherwise(F.col("id").cast("string"))
     docs = spark.range(7200).select(F.col("id").alias("doc_id"), text.alias("text"))
     found = assign(docs).groupBy("text_crc32").agg(
         F.count("*").alias("n"), F.count_distinct("shard").alias("shards")).where("n > 1").collect()
-    assert max(r["shards"] for r in found) <= 10
+    assert max(r["shards"] for r in found) <= 12
     pairs = [r["shards"] for r in found if r["n"] == 2]
     assert len(pairs) == 200 and sum(n == 1 for n in pairs) > 0.9 * len(pairs)
