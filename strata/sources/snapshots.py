@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,14 +97,14 @@ class SnapshotTable:
         head = self.head()
         version = 1 if head is None else head.version + 1
         path = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        observed = df.observe(written, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
+        # Counted from the footers of the files just written.
+        rows_written = self.spark.read.schema(df.schema).parquet(path).count()
         entry = [(version, path, [Row(file_name=f, landed_at=t) for f, t in (sources or [])],
-                  batch_id, written.get["rows"])]
+                  batch_id, rows_written)]
         log_row = (self.spark.createDataFrame(entry, T.StructType(LOG_SCHEMA.fields[:-1]))
                    .withColumn("committed_at", F.current_timestamp())
                    .select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]))
