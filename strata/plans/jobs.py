@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.profile import approx_profile
-from strata.plans import incremental, layers, quality, reports, specs
+from strata.plans import behaviour, incremental, layers, quality, reports, returns, specs
 from strata.plans.retail import Retail, warehouse_for
 from strata.session import pin_utc
 from strata.sources.landing import file_landing_times
 from strata.sources.inference import apply_types, infer_text_types
-from strata.sources.tables import Layout, create_external_table, overwrite_table, publish_view
+from strata.sources.tables import Layout, create_external_table, overwrite_table, publish_view, sql_over_views
 
 
 def _retail(spark: SparkSession, landing_dir: str) -> Retail:
@@ -487,3 +487,55 @@ def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 def monthly_channel_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly net SGD per sales channel and its share of the month."""
     return reports.monthly_channel_mix(_retail(spark, landing_dir).gold_fact())
+
+
+# ------------------------------------------------------------ returns and behaviour
+
+
+def net_sales_after_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly net SGD after refunds; returns without an order line go to gld_returns_without_line."""
+    r = _retail(spark, landing_dir)
+    fact = r.gold_fact()
+    current = returns.current_returns(r.landing("order_returns"), r.landing("fx_rates"), r.reporting_rate)
+    _write(spark, landing_dir, returns.returns_without_line(fact, current), "gold", "gld_returns_without_line")
+    return returns.net_sales_after_returns(fact, current)
+
+
+def product_return_candidates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Own and partner order lines with a negative net amount or more tax than gross amount."""
+    r = _retail(spark, landing_dir)
+    partners = Retail(spark, {"order_items": r.landing("partner_order_items"), "fx_rates": r.landing("fx_rates")})
+    return returns.return_candidates({"order_items": r.gold_fact(), "partner_order_items": partners.gold_fact()})
+
+
+def customer_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every version of each customer with its period of validity."""
+    return behaviour.customer_history(_retail(spark, landing_dir).landing("customers"))
+
+
+def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return behaviour.customer_cohort_retention(_retail(spark, landing_dir).gold_fact())
+
+
+def products_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Products that share an order, and how much more often than by chance."""
+    return behaviour.products_bought_together(_retail(spark, landing_dir).gold_fact())
+
+
+BRAND_PRODUCT_COUNTS = """
+SELECT b.brand_name, b.brand_code, c.category_name, c.category_code, coalesce(p.products, 0) AS products
+FROM (SELECT DISTINCT brand_name, brand_code, category_code FROM v_brands) AS b
+INNER JOIN (SELECT DISTINCT category_name, category_code FROM v_category) AS c ON c.category_code = b.category_code
+LEFT JOIN (SELECT brand_code, count(*) AS products FROM v_products GROUP BY brand_code) AS p
+ON p.brand_code = b.brand_code
+"""
+
+
+def sql_over_named_tables(spark: SparkSession, landing_dir: str, query: str = BRAND_PRODUCT_COUNTS) -> DataFrame:
+    """Run a SQL text over the silver tables, named v_brands, v_category and so on.
+
+    By default: brands with their categories and product counts.
+    """
+    silver = _retail(spark, landing_dir).silver_all
+    return sql_over_views(spark, query, **{f"v_{name}": df for name, df in silver.items()})

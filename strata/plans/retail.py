@@ -21,7 +21,8 @@ from strata.session import warehouse_root
 from strata.sources.landing import LANDED, file_landing_times, read_landing_table
 from strata.sources.tables import Layout
 
-LANDING_NAMES = [e.landing for e in specs.ENTITIES] + ["region_map", "fx_rates", "stock_quotes"]
+LANDING_NAMES = [e.landing for e in specs.ENTITIES] + [
+    "region_map", "fx_rates", "stock_quotes", "order_returns", "partner_order_items"]
 
 
 class Retail:
