@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from strata.operators.profile import approx_profile
 from strata.plans import behaviour, incremental, layers, quality, reports, returns, specs
 from strata.plans.retail import Retail, warehouse_for
 from strata.session import pin_utc
-from strata.sources.landing import file_landing_times
-from strata.sources.inference import apply_types, infer_text_types
+from strata.sources.inference import apply_types, infer_text_types, read_csv_text
+from strata.sources.landing import file_landing_times, read_landing_csv, with_landing_log
 from strata.sources.tables import Layout, create_external_table, overwrite_table, publish_view, sql_over_views
 
 
@@ -175,11 +176,15 @@ def refresh_star_schema(spark: SparkSession, landings: Retail, layout: Layout,
     layers.  Returns the view's name.
     """
     layout.ensure(spark)
-    _write_all([lambda e=e: overwrite_table(landings.bronze(e.landing), layout, "bronze", e.table)
-                for e in specs.ENTITIES], parallel)
+    ranked = ("category", "calendar", "order_items")
+    log = reduce(DataFrame.unionByName, [
+        file_landing_times(landings.landing(n)).withColumn("landing", F.lit(n)) for n in ranked])
+    _write_all([lambda: overwrite_table(log, layout, "bronze", "brz_landing_log"),
+                *[lambda e=e: overwrite_table(landings.bronze(e.landing), layout, "bronze", e.table)
+                  for e in specs.ENTITIES]], parallel)
     b = {e.landing: spark.table(layout.name("bronze", e.table)) for e in specs.ENTITIES}
-    times = {n: file_landing_times(landings.landing(n)) for n in ("category", "calendar",
-                                                                 "order_items")}
+    log = spark.table(layout.name("bronze", "brz_landing_log"))
+    times = {n: log.where(F.col("landing") == n).drop("landing") for n in ranked}
     silver = {
         "brands": layers.silver_brands(b["brands"]),
         "category": layers.silver_category(b["category"], times["category"]),
@@ -231,17 +236,42 @@ def bronze_stock_quotes(spark: SparkSession, landing_dir: str) -> DataFrame:
     Creating a table that already exists is an error, so every run creates a
     new table (named and located by a run token) outside the landing folder.
     """
-    r = _retail(spark, landing_dir)
-    layout = warehouse_for(spark, landing_dir)
+    return land_stock_quotes(_retail(spark, landing_dir).landing("stock_quotes"), landing_dir,
+                             warehouse_for(spark, landing_dir))
+
+
+def land_stock_quotes(landing: DataFrame, source: str, layout: Layout) -> DataFrame:
+    """Store stock quotes that landed in the folder ``source`` as a new external table."""
+    spark = landing.sparkSession
     layout.ensure(spark)
     token = uuid.uuid4().hex[:10]
     name = layout.name("bronze", f"company_stocks_{token}")
     location = f"{layout.root}/external/company_stocks_{token}"
-    create_external_table(stock_quotes_bronze(r.landing("stock_quotes")), name, location,
-                          source=landing_dir)
+    create_external_table(stock_quotes_bronze(landing), name, location, source=source)
     return spark.table(name)
 
 
+def stock_monthly_prices(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
+    """Land a folder of headered stock-quote CSV files and report monthly prices per ticker."""
+    pin_utc(spark)
+    return reports.monthly_prices(land_stock_quotes(read_csv_text(spark, folder, root=folder), folder, layout))
+
+
+def star_schema_from_csv(spark: SparkSession, folders: dict[str, str], logs: dict[str, DataFrame],
+                         lookups: dict[str, DataFrame], layout: Layout) -> DataFrame:
+    """Refresh all layers from folders of headered CSV files and return the reporting view's rows.
+
+    ``folders`` names the folder of each landing, ``logs`` its landing log (see
+    :func:`~strata.sources.landing.with_landing_log`), and ``lookups`` holds
+    ``region_map`` and ``fx_rates``.
+    """
+    pin_utc(spark)
+    landings = {e.landing: with_landing_log(
+        read_landing_csv(spark, folders[e.landing], e.schema, root=folders[e.landing], multi_line=True),
+        logs[e.landing]) for e in specs.ENTITIES}
+    return spark.table(refresh_star_schema(spark, Retail(spark, landings | lookups), layout))
+
+
 # ------------------------------------------------------------ incremental loads
 
 

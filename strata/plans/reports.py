@@ -186,3 +186,23 @@ def monthly_channel_mix(fact: DataFrame) -> DataFrame:
     total = F.sum("net_sgd").over(Window.partitionBy("month"))
     return monthly.withColumn(
         "share", F.when(total != 0, F.col("net_sgd") / total).cast("double"))
+
+
+def monthly_prices(quotes: DataFrame) -> DataFrame:
+    """Per ticker and month: trading days, lowest and highest price, last close and volume.
+
+    Columns may hold text or numbers; what is no finite number counts as
+    missing.  Quotes without a ticker or a valid date are left out.
+    """
+    def number(name: str) -> F.Column:
+        value = F.col(name).cast("string").try_cast("double")
+        return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+
+    day = F.try_to_date(F.col("trade_date").cast("string"), "yyyy-MM-dd")
+    rows = quotes.select("ticker", day.alias("day"), *[number(c).alias(c) for c in ("low", "high", "close")],
+                         F.col("volume").cast("string").try_cast("bigint").alias("volume"))
+    priced = F.when(F.col("close").isNotNull(), F.struct("day", "close"))
+    return (rows.where("ticker IS NOT NULL AND day IS NOT NULL")
+            .groupBy("ticker", month_start("day").alias("month"))
+            .agg(F.count_distinct("day").alias("trading_days"), F.min("low").alias("low"), F.max("high").alias("high"),
+                 F.max(priced)["close"].alias("last_close"), F.sum("volume").alias("volume")))

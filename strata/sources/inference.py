@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.landing import source_file
+from strata.sources.landing import CSV_DIALECT, source_file
 
 # Candidate types, narrowest first.
 TYPE_LADDER = ("int", "bigint", "double", "date")
@@ -51,6 +51,14 @@ def apply_types(df: DataFrame, types: dict[str, str], date_format: str = DATE_FO
     return [parse_as(F.col(n), t, date_format).alias(n) for n, t in types.items()]
 
 
+def read_csv_text(spark: SparkSession, path: str, *, root: str | None = None, sep: str = ",") -> DataFrame:
+    """A headered CSV folder as text, with column names from the header and ``file_name``."""
+    header = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    return (spark.read.schema(text).options(**CSV_DIALECT, sep=sep).csv(path)
+            .select(*header, source_file(root).alias("file_name")))
+
+
 def read_csv_inferred(spark: SparkSession, path: str, *, root: str | None = None,
                       sep: str = ",") -> DataFrame:
     """A headered CSV folder with column names from the header and types from the data.
@@ -59,9 +67,7 @@ def read_csv_inferred(spark: SparkSession, path: str, *, root: str | None = None
     fitting type (:func:`infer_text_types`); ``file_name`` keeps each row's
     source file.
     """
-    header = spark.read.option("header", True).option("sep", sep).csv(path).columns
-    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    raw = (spark.read.schema(text).option("header", True).option("sep", sep).csv(path)
-           .select(*header, source_file(root).alias("file_name")))
+    raw = read_csv_text(spark, path, root=root, sep=sep)
+    header = [c for c in raw.columns if c != "file_name"]
     types = infer_text_types(raw, header)
     return raw.select(*apply_types(raw, types), "file_name")

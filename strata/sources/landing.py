@@ -18,30 +18,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.sources.lookups import broadcast_if_small
+
 FILE = "file_name"
 LANDED = "landed_at"
 
 
+#: How landing files are written: an empty field is NULL and a quoted empty one is empty text, quotes
+#: are doubled, and text keeps its outer spaces.  No field holds the character that stands for NULL.
+CSV_DIALECT = {"header": True, "escape": '"', "nullValue": "\x00", "emptyValue": "", "lineSep": "\n",
+               "mode": "PERMISSIVE"}
+
+
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     """A landing stored as a Parquet table (lines plus ``file_name``/``landed_at``)."""
     return spark.read.parquet(path)
 
 
 def read_landing_csv(spark: SparkSession, path: str, schema: StructType, *,
-                     root: str | None = None, sep: str = ",") -> DataFrame:
+                     root: str | None = None, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Headered CSV files bound by position to ``schema``; bad fields become NULL.
 
     ``file_name`` is the file's path (relative to ``root`` when given) and
-    ``landed_at`` its modification time, i.e. when it arrived.
+    ``landed_at`` its modification time, i.e. when it arrived.  ``multi_line``
+    allows line breaks inside quoted text; each file is then read by one task.
     """
-    df = (spark.read.schema(schema)
-          .option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-          .csv(path))
+    df = spark.read.schema(schema).options(**CSV_DIALECT, sep=sep, multiLine=multi_line).csv(path)
     return df.select(*schema.fieldNames(),
                      source_file(root).alias(FILE),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LANDED))
 
 
+def with_landing_log(landing: DataFrame, log: DataFrame) -> DataFrame:
+    """Landed lines whose file and landing time come from a log instead of the file system.
+
+    ``log`` has one row per folder of files: ``folder`` (the first part of the
+    lines' relative ``file_name``), ``file_name`` and ``landed_at``.
+    """
+    data = [c for c in landing.columns if c not in (FILE, LANDED)]
+    return (landing.select(*data, F.substring_index(FILE, "/", 1).alias("folder"))
+            .join(broadcast_if_small(log), "folder").select(*data, FILE, LANDED))
+
+
 # A URI scheme and authority, e.g. "file:", "file://" or "s3a://bucket".
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
