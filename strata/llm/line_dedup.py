@@ -85,7 +85,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
 
     postings = scratch.save(docs.select(
         "doc_id", F.explode(F.array_distinct(F.transform(lines, key))).alias("key")).where("key IS NOT NULL"))
-    common = postings.groupBy("key").count().where(F.col("count") >= min_docs).select("key")
+    # Stored first, so that the join can broadcast the keys or split the partition of a very common one.
+    common = scratch.save(postings.groupBy("key").count().where(F.col("count") >= min_docs).select("key"))
     shared = scratch.save(postings.join(common, "key", "left_semi"))
     scratch.drop(postings)
 
