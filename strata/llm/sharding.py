@@ -42,9 +42,9 @@ def propagate(members: DataFrame, quota: int, shards: int, scratch: Scratch, rou
         # Members of the fullest shard stay; the others go there, or to the next one that has room.
         wishes = wishes.select("link", "size", F.col("best.shard").alias("home"),
                                F.col("free.shard").alias("target"), F.col("free.n").alias("there"))
-        wish = tally.join(wishes, "link").where(
+        wish = scratch.save(tally.join(wishes, "link").where(
             "shard <> home AND shard <> target"
-            " AND (target = home OR n < there OR (n = there AND shard > target))")
+            " AND (target = home OR n < there OR (n = there AND shard > target))"))
         asked = {row["target"]: row["n"] for row in wish.groupBy("target").agg(F.sum("n").alias("n")).collect()}
         if not asked:
             break
@@ -76,7 +76,8 @@ def assign(docs: DataFrame, shards: int = 24) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")))
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    links = rows.groupBy("link").count().where("count > 1").select("link")
+    # Stored, like each round's wishes, so that joins can split the rows of a very large group.
+    links = scratch.save(rows.groupBy("link").count().where("count > 1").select("link"))
     linked = scratch.save(rows.join(links, "link", "left_semi").select("doc_id", "link", "shard"))
     moved = propagate(linked, total // shards, shards, scratch)
     placed = scratch.save(rows.drop("link").join(
