@@ -56,7 +56,7 @@ def _window_hashes(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the first LEAD and of all WINDOW (64 + 32 + 4) bytes from each position on."""
     found = _hashes(buffer, (4, LEAD, 64))
     n = len(buffer) - WINDOW + 1
-    whole = (found[64][:n] * BASE + found[32][64:64 + n]) * BASE + found[4][96:96 + n]
+    whole = (found[64][:n] * BASE ** np.uint64(32) + found[32][64:64 + n]) * BASE ** np.uint64(4) + found[4][96:96 + n]
     return found[LEAD], whole
 
 

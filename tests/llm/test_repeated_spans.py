@@ -47,3 +47,17 @@ def test_borders_periods_and_partial_overlaps(spark, no_documents):
     frame = spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(5)
     assert found(frame) == expected(rows)
     assert found(no_documents) == {}
+
+
+@pytest.mark.parametrize("apart", [3, 31, 32, 64])
+def test_swapped_bytes_are_another_string(spark, apart):
+    """Passages of one window that differ only by two swapped digits."""
+    draw = random.Random(apart)
+    rows = {}
+    for at in range(WINDOW - apart):
+        passage = [*"".join(draw.choices("abcdefgh ", k=WINDOW))]
+        for a, b in ("12", "21"):
+            passage[at], passage[at + apart] = a, b
+            rows[len(rows)] = "".join(passage)
+    found_ = found(spark.createDataFrame(list(rows.items()), "doc_id long, text string").coalesce(1))
+    assert found_ == expected(rows)
