@@ -1,21 +1,30 @@
 """Even shards that keep equal documents together, by balanced label propagation.
 
-Documents with equal texts are linked.  All start in the shard of their hash;
-in every round the members of a group move towards the shard that most of their
-neighbours are in, as far as its quota leaves room.  A last step moves the
-overhang of full shards, unlinked documents first, into the gaps of the others,
-so the numbers of rows differ by one at most.
+Documents with equal texts are a group.  All start in the shard of their hash.
+A group moves whole to the shard that most of its members are in; if that one
+has no room left, it goes to another one.  Only groups that have settled in a
+shard count against its quota.  Groups larger than a shard's room are divided.
+A last step moves unlinked documents from overfull shards into the gaps of the
+others, so the numbers of rows differ by one at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from itertools import accumulate
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from strata.llm.shared import Scratch
 
 #: Parts of each shard that are numbered side by side.
 STRIPES = 256
+#: Parts of the groups that want to go to one shard; they are let in part by part.
+QUEUE = 4096
+#: Groups of more than this part of a quota are placed one by one, and so are the last ones: this many per shard.
+SINGLY = 100
 
 
 def _share(*columns) -> Column:
@@ -23,43 +32,74 @@ def _share(*columns) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / (1 << 30)
 
 
-def propagate(members: DataFrame, quota: int, shards: int, scratch: Scratch, rounds: int = 30) -> DataFrame:
-    """Move the linked rows of ``members`` (doc_id, link, shard); stops when no row wants to move.
+def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the rows of each key from 0, stripe by stripe."""
+    stripes = rows.groupBy(key, "stripe").agg(F.count("*").alias("n"))
+    offsets = stripes.select(key, "stripe", (F.sum("n").over(
+        Window.partitionBy(key).orderBy("stripe")) - F.col("n")).alias("offset"))
+    return rows.join(offsets, [key, "stripe"]).withColumn(
+        name, F.col("offset") + F.row_number().over(Window.partitionBy(key, "stripe").orderBy("doc_id")) - 1).drop("offset")
+
+
+def _pack(groups: list[Row], room: list[int]) -> list[tuple[bytearray, int, int, int]]:
+    """Place groups one by one, the largest first, and take their rows from ``room``.
+
+    Returns (link, to, low, high): members from number ``low`` to before ``high``
+    go to the shard ``to``.  A group that goes whole to one has ``high`` 0.
+    """
+    placed = []
+    for group in sorted(groups, key=lambda g: (-g["size"], g["link"])):
+        size, link = group["size"], group["link"]
+        homes = [h["shard"] for h in sorted(group["held"], reverse=True)]
+        others = sorted(range(len(room)), key=lambda s: (room[s], s))
+        shard = next((s for s in homes + others if room[s] >= size), None)
+        if shard is not None:
+            room[shard] -= size
+            placed.append((link, shard, 0, 0))
+            continue
+        done = 0
+        for shard in reversed(others):
+            part = min(room[shard], size - done)
+            if part:
+                room[shard] -= part
+                placed.append((link, shard, done, done + part))
+                done += part
+    return placed
+
 
-    A round works with one count per link and shard.  Groups larger than a
-    shard's room fill it with as many members as fit and go on to the next shard.
-    Linked rows fill nine tenths of a quota, since a round's moves only meet it on
-    average; a shard with less than a twentieth of its quota left takes no more.
+def propagate(groups: DataFrame, room: list[int], scratch: Scratch) -> tuple[list[tuple], DataFrame | None]:
+    """Shards of all groups (link, size, held): those placed one by one, as ``_pack`` returns them, and (link, to) of the others.
+
+    ``held`` has (n, tie, shard) for every shard with members; ``room`` has the
+    rows that each shard can take.
     """
-    for turn in range(rounds):
-        tally = scratch.save(members.groupBy("link", "shard").agg(F.count("*").alias("n")))
-        held = {row["shard"]: row["n"] for row in tally.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [max(0, quota * 9 // 10 - held.get(s, 0)) for s in range(shards)]
-        is_open = F.element_at(F.array(*[F.lit(r * 20 > quota) for r in room]), F.col("shard") + 1)
-        rank = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
-        wishes = tally.groupBy("link").agg(F.max(rank).alias("best"), F.max(F.when(is_open, rank)).alias("free"),
-                                           F.sum("n").alias("size"))
-        # Members of the fullest shard stay; the others go there, or to the next one that has room.
-        wishes = wishes.select("link", "size", F.col("best.shard").alias("home"),
-                               F.col("free.shard").alias("target"), F.col("free.n").alias("there"))
-        wish = scratch.save(tally.join(wishes, "link").where(
-            "shard <> home AND shard <> target"
-            " AND (target = home OR n < there OR (n = there AND shard > target))"))
-        asked = {row["target"]: row["n"] for row in wish.groupBy("target").agg(F.sum("n").alias("n")).collect()}
-        if not asked:
-            break
-        accepted = F.element_at(F.array(*[F.lit(min(1.0, room[s] / asked.get(s, 1))) for s in range(shards)]),
-                                F.col("target") + 1)
-        # Small groups move whole; those that could fill a shard are divided by document.
-        draw = F.when(F.col("size") * 10 > quota, _share("doc_id", F.lit(turn))).otherwise(_share("link", F.lit(turn)))
-        moves = wish.select("link", "shard", "target", "size")
-        previous = members
-        members = scratch.save(members.join(moves, ["link", "shard"], "left").select(
-            "doc_id", "link", F.when(F.col("target").isNotNull() & (draw < accepted), F.col("target"))
-            .otherwise(F.col("shard")).alias("shard")))
-        if turn:
-            scratch.drop(previous)
-    return members
+    room = list(room)
+    large = F.col("size") * SINGLY > min(room)
+    packed = _pack(groups.where(large).collect(), room)
+    groups, whole, turn = groups.where(~large), [], 0
+    while groups.count() > SINGLY * len(room):
+        ends = list(accumulate(room))
+        spot = _share("link", F.lit(turn)) * ends[-1]
+        target = reduce(add, [(spot >= end).cast("int") for end in ends[:-1]])
+        if not turn:
+            is_open = F.array(*[F.lit(r > 0) for r in room])
+            home = F.array_max(F.filter("held", lambda h: F.element_at(is_open, h["shard"] + 1)))
+            target = F.coalesce(home["shard"], target)
+        wishes = scratch.save(groups.select("link", "size", "held", target.alias("to"), F.pmod(
+            F.xxhash64("link", F.lit(-1 - turn)), F.lit(QUEUE)).cast("int").alias("place")))
+        queue = wishes.groupBy("to", "place").agg(F.sum("size").alias("n")).select(
+            "to", "place", F.sum("n").over(Window.partitionBy("to").orderBy("place")).alias("n"))
+        fits = queue.where(F.col("n") <= F.element_at(F.array(*[F.lit(r) for r in room]), F.col("to") + 1))
+        last = [-1] * len(room)
+        for row in fits.groupBy("to").agg(F.max("place").alias("place"), F.max("n").alias("n")).collect():
+            last[row["to"]] = row["place"]
+            room[row["to"]] -= row["n"]
+        settled = F.col("place") <= F.element_at(F.array(*[F.lit(x) for x in last]), F.col("to") + 1)
+        whole.append(wishes.where(settled).select("link", "to"))
+        groups = wishes.where(~settled).select("link", "size", "held")
+        turn += 1
+    packed += _pack(groups.collect(), room)
+    return packed, reduce(DataFrame.union, whole) if whole else None
 
 
 def assign(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -76,24 +116,34 @@ def assign(docs: DataFrame, shards: int = 24) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")))
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    # Stored, like each round's wishes, so that joins can split the rows of a very large group.
-    links = scratch.save(rows.groupBy("link").count().where("count > 1").select("link"))
-    linked = scratch.save(rows.join(links, "link", "left_semi").select("doc_id", "link", "shard"))
-    moved = propagate(linked, total // shards, shards, scratch)
-    placed = scratch.save(rows.drop("link").join(
-        moved.select("doc_id", F.col("shard").alias("moved")), "doc_id", "left").select(
-        "doc_id", "size", "text_crc32", F.coalesce("moved", "shard").alias("shard"),
-        (F.when(F.col("moved").isNull(), STRIPES).otherwise(0)
-         + F.pmod(F.xxhash64("doc_id", F.lit("stripe")), F.lit(STRIPES))).cast("int").alias("stripe")))
-
-    # Linked documents get the first slots, so those beyond the quota are unlinked ones if there are any.
-    stripes = placed.groupBy("shard", "stripe").agg(F.count("*").alias("n"))
-    offsets = stripes.select("shard", "stripe", (F.sum("n").over(
-        Window.partitionBy("shard").orderBy("stripe")) - F.col("n")).alias("offset"))
-    slots = placed.join(offsets, ["shard", "stripe"]).withColumn(
-        "slot", F.col("offset") + F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("doc_id")) - 1)
-
-    counts = {row["shard"]: row["n"] for row in stripes.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    rank = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
+    groups = scratch.save(rows.groupBy("link", "shard").agg(F.count("*").alias("n")).groupBy("link").agg(
+        F.sum("n").alias("size"), F.collect_list(rank).alias("held")).where("size > 1"))
+    packed, whole = propagate(groups, quotas, scratch)
+    packed = docs.sparkSession.createDataFrame(packed, "link binary, to int, low bigint, high bigint")
+    parts = packed.where("high > 0")
+    columns = ["doc_id", "size", "text_crc32", "shard", "to"]
+    stripe = F.pmod(F.xxhash64("doc_id", F.lit("stripe")), F.lit(STRIPES)).cast("int")
+    found = rows.join(F.broadcast(packed.where("high = 0").select("link", "to")), "link", "left")
+    if not parts.isEmpty():
+        divided = F.broadcast(parts.select("link").distinct())
+        members = _numbered(rows.join(divided, "link", "left_semi").withColumn("stripe", stripe), "link", "number")
+        members = members.join(F.broadcast(parts), "link").where("number >= low AND number < high").select(columns)
+        found = found.join(divided, "link", "left_anti")
+    else:
+        members = None
+    if whole is not None:
+        # Rows of large groups are placed by now, so no link has many rows in this join.
+        found = found.where("to IS NOT NULL").select(columns).union(
+            found.where("to IS NULL").drop("to").join(whole, "link", "left").select(columns))
+    found = found.select(columns) if members is None else found.select(columns).union(members)
+    placed = scratch.save(found.select(
+        "doc_id", "size", "text_crc32", F.coalesce("to", "shard").alias("shard"),
+        (F.when(F.col("to").isNull(), STRIPES).otherwise(0) + stripe).cast("int").alias("stripe")))
+
+    # Linked documents get the first slots and fit into the quota, so those beyond it are unlinked ones.
+    slots = _numbered(placed, "shard", "slot")
+    counts = {row["shard"]: row["count"] for row in placed.groupBy("shard").count().collect()}
     over, gaps, spare, free = F.lit(None).cast("bigint"), [], 0, 0
     for s, quota in enumerate(quotas):
         extra = counts.get(s, 0) - quota
