@@ -7,8 +7,11 @@ come after all registers are full are never generated, so the work for a
 document hardly depends on its length.  Two registers agree with the
 probability Jaccard similarity of the documents.
 
-Documents whose registers agree in a whole band are candidates.  They are
-compared exactly, on their sets of shingles, before they are linked.
+Every document is searched with weight 1 for each shingle, where that is the
+plain Jaccard similarity of the sets, and one that repeats shingles also with
+their counts as weights.  Documents whose registers agree in a whole band are
+candidates.  They are compared exactly, on their sets of shingles, before they
+are linked.
 """
 
 from __future__ import annotations
@@ -78,18 +81,31 @@ def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_doc
     return first.reshape(n_docs, size)
 
 
+def _bands(registers: np.ndarray) -> np.ndarray:
+    """One hash for each document and band of registers."""
+    registers = registers.reshape(-1, BANDS, ROWS)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(registers), 1))
+    for row in range(ROWS):
+        bands = mix(bands * BASE + registers[:, :, row] + np.uint64(1))
+    return bands.view(np.int64)
+
+
 def _features(part: pa.RecordBatch) -> pa.RecordBatch:
     owner, shingle, count = shingle_sets(part.column(1).to_pylist())
     n = part.num_rows
-    registers = signatures(owner, shingle, count.astype(np.float64), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
-    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
-    for row in range(ROWS):
-        bands = mix(bands * BASE + registers[:, :, row] + np.uint64(1))
+    bands = list(_bands(signatures(owner, shingle, np.ones(len(owner)), n, BANDS * ROWS)))
+    # Without repeated shingles both weightings give the same bands.
+    repeats = np.unique(owner[count > 1])
+    some = np.isin(owner, repeats)
+    weighted = _bands(signatures(np.searchsorted(repeats, owner[some]), shingle[some], count[some].astype(np.float64),
+                                 len(repeats), BANDS * ROWS))
+    for doc, more in zip(repeats.tolist(), weighted):
+        bands[doc] = np.concatenate([bands[doc], more])
     edges = np.searchsorted(owner, np.arange(n + 1))
     sets = [(shingle[a:b] >> np.uint64(16)).astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
     return pa.RecordBatch.from_arrays(
         [part.column(0), pa.array([hashlib.md5(s).digest() if s else None for s in sets], pa.binary()),
-         pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+         pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
         ["doc_id", "content", "bands", "shingles"])
 
 

@@ -48,6 +48,18 @@ def test_classes_match_all_pairs(request, table):
     assert found == classes(texts)
 
 
+def test_repeated_lines_do_not_hide_a_pair(spark):
+    """Texts with nearly the same shingles, of which one repeats a line fifty times."""
+    texts = {}
+    for pair in range(20):
+        text = " ".join(f"w{pair}x{i}" for i in range(200))
+        line = " ".join(f"l{pair}x{i}" for i in range(20))
+        texts |= {2 * pair: text, 2 * pair + 1: f"{text} " + f"{line} " * 50}
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert found == classes(texts) == {i: i // 2 * 2 for i in texts}
+
+
 def test_no_rows(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
