@@ -11,17 +11,20 @@ never divided between two ranges.
 A kept suffix stands for all windows that chose it.  If the text under these
 windows is the same as earlier, all of it is repeated.  Where only the first
 bytes agree, at the ends of repeated passages, a second step compares every
-single window.  Each task keeps one suffix of equal ones before the shuffle, so
-a passage that stands in very many documents arrives once per task.
+single window, dealt by its hash.  Of suffixes with equal first bytes, and of
+equal windows, each slice of the documents sends only the earliest one, so a
+passage that stands in very many documents arrives once per slice.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +34,11 @@ from strata.llm.wordhash import BASE, mix, slices
 WINDOW, LEAD = 100, 32
 #: Bytes of text whose suffixes one range holds, roughly.
 RANGE_BYTES = 16 << 20
+#: Parts that single windows are dealt to by their hash, for each range.
+PARTS_EACH = 4
 SAMPLE_DOCS = 2000
-SUFFIX = np.dtype([("lead", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("width", "u1"), ("at", "u1")])
-ASK = np.dtype([("lead", "<u8"), ("start", "<i4"), ("width", "u1"), ("at", "u1")])
+SUFFIX = np.dtype([("lead", "<u8"), ("around", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("width", "u1")])
+HELD = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 
 
@@ -115,7 +120,7 @@ def sort_by_keys(*keys: np.ndarray) -> np.ndarray:
     return order
 
 
-def _by_document(docs: np.ndarray, spans: np.ndarray, asks: np.ndarray | None, ask_docs: np.ndarray | None) -> pa.RecordBatch:
+def _by_document(docs: np.ndarray, spans: np.ndarray, ask_docs: np.ndarray, asks: np.ndarray) -> pa.RecordBatch:
     """One row per document with its repeated spans and open questions."""
     def grouped(owner: np.ndarray, values: np.ndarray) -> dict[int, bytes]:
         order = np.argsort(owner, kind="stable")
@@ -123,20 +128,54 @@ def _by_document(docs: np.ndarray, spans: np.ndarray, asks: np.ndarray | None, a
         edges = np.flatnonzero(np.diff(owner, prepend=owner[:1] - 1)) if len(owner) else np.empty(0, np.int64)
         return {int(owner[a]): values[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(owner)))}
 
-    found = grouped(docs, spans)
-    open_ = {} if asks is None else grouped(ask_docs, asks)
+    found, open_ = grouped(docs, spans), grouped(ask_docs, asks)
     names = list(found.keys() | open_.keys())
     return pa.RecordBatch.from_arrays(
         [pa.array(names, pa.int64()), pa.array([found.get(i) for i in names], pa.binary()),
          pa.array([open_.get(i) for i in names], pa.binary())], ["doc_id", "spans", "asks"])
 
 
+def _dealt(owner: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """One row per owner with all its rows, the first bytes of all before the second ones, which compresses better."""
+    order = np.argsort(owner, kind="stable")
+    used, edges = np.unique(owner[order], return_index=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int32()),
+         pa.array([rows[order[a:b]].view(np.uint8).reshape(b - a, -1).T.tobytes()
+                   for a, b in zip(edges, np.append(edges[1:], len(rows)))], pa.binary())],
+        ["owner", "rows"])
+
+
+def _gathered(table: pa.Table, kind: np.dtype) -> np.ndarray:
+    """All rows that were dealt to one owner."""
+    parts = [np.frombuffer(x.as_buffer(), np.uint8).reshape(kind.itemsize, -1) for x in table.column("rows")]
+    return np.ascontiguousarray(np.concatenate(parts, axis=1).T).view(kind).ravel()
+
+
+def _both(dealt: pa.RecordBatch, found: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows for other tasks and rows by document in one table, with NULL in the other's columns."""
+    names = dealt.schema.names + found.schema.names
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([column, pa.nulls(found.num_rows, column.type)]) for column in dealt.columns]
+        + [pa.concat_arrays([pa.nulls(dealt.num_rows, column.type), column]) for column in found.columns], names)
+
+
 def _spans(start: np.ndarray, end: np.ndarray) -> np.ndarray:
     found = np.empty(len(start), SPAN)
     found["start"], found["end"] = start, end
     return found
 
 
+def _windows(suffixes: np.ndarray) -> np.ndarray:
+    """Where the windows that chose the suffixes start."""
+    return _spans(suffixes["start"], suffixes["start"] + suffixes["width"] + 1)
+
+
+def _covered(suffixes: np.ndarray) -> np.ndarray:
+    """All bytes of the windows that chose the suffixes."""
+    return _spans(suffixes["start"], suffixes["start"] + suffixes["width"] + WINDOW)
+
+
 def _buffer(part: pa.RecordBatch) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Document ids in order, their bytes one after another, and the bounds."""
     docs = sorted(zip(part.column(0).to_pylist(), part.column(1).to_pylist()), key=lambda doc: doc[0])
@@ -173,15 +212,6 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     splitters = _splitters(docs)
 
-    def dealt(first: np.ndarray, rows: list[bytes] | np.ndarray) -> pa.RecordBatch:
-        owner = np.searchsorted(splitters, first, side="right")
-        order = np.argsort(owner, kind="stable")
-        edges = np.searchsorted(owner[order], np.arange(len(splitters) + 2))
-        used = [r for r in range(len(splitters) + 1) if edges[r] < edges[r + 1]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array([rows[order[edges[r]:edges[r + 1]]].tobytes() for r in used], pa.binary())],
-            ["range", "suffixes"])
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
@@ -191,81 +221,87 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 suffixes = np.empty(len(place), SUFFIX)
                 suffixes["lead"], suffixes["around"] = lead, around
                 suffixes["doc"], suffixes["start"] = np.array(ids, np.int64)[owner], first - bounds[owner]
-                suffixes["width"], suffixes["at"] = last - first, place - first
+                suffixes["width"] = last - first
                 # Places are in the order of documents, so the first of equal suffixes is the earliest.
-                _, kept = np.unique(around, return_index=True)
+                kept = np.sort(np.unique(around, return_index=True)[1])
                 again = np.ones(len(place), bool)
                 again[kept] = False
-                out = dealt(_first_bytes(buffer, place[kept]), suffixes[kept])
+                # Suffixes with one lead but several surroundings are all compared window by window.
+                _, first_of, group, count = np.unique(
+                    lead[kept], return_index=True, return_inverse=True, return_counts=True)
+                sent, asked = kept[np.sort(first_of)], suffixes[kept[count[group] > 1]]
                 local = suffixes[again]
-                found = _by_document(local["doc"], _spans(local["start"], local["start"] + local["width"] + WINDOW), None, None)
-                none = pa.nulls(out.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [*out.columns, none.cast(pa.int64()), none.cast(pa.binary())], ["range", "suffixes", "doc_id", "spans"])
-                none = pa.nulls(found.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [none.cast(pa.int32()), none.cast(pa.binary()), found.column(0), found.column(1)],
-                    ["range", "suffixes", "doc_id", "spans"])
+                yield _both(_dealt(np.searchsorted(splitters, _first_bytes(buffer, place[sent]), side="right"), suffixes[sent]),
+                            _by_document(local["doc"], _covered(local), asked["doc"], _windows(asked)))
 
-    gathered = scratch.save(docs.mapInArrow(gather, "range int, suffixes binary, doc_id bigint, spans binary"))
+    gathered = scratch.save(docs.mapInArrow(gather, "owner int, rows binary, doc_id bigint, spans binary, asks binary"))
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = np.concatenate([np.frombuffer(x.as_buffer(), SUFFIX) for x in table.column("suffixes")])
+        rows = _gathered(table, SUFFIX)
         rows = rows[sort_by_keys(rows["lead"], rows["around"], rows["doc"], rows["start"])]
         new_lead = np.diff(rows["lead"], prepend=~rows["lead"][:1]) != 0
         new = new_lead | (np.diff(rows["around"], prepend=rows["around"][:1]) != 0)
         group = np.cumsum(new_lead) - 1
         several = np.bincount(group, weights=new)[group] > 1
         again, asked = rows[~new], rows[new & several]
-        asks = np.empty(len(asked), ASK)
-        for name in ASK.names:
-            asks[name] = asked[name]
-        return pa.Table.from_batches([_by_document(
-            again["doc"], _spans(again["start"], again["start"] + again["width"] + WINDOW), asks, asked["doc"])])
+        return pa.Table.from_batches([_by_document(again["doc"], _covered(again), asked["doc"], _windows(asked))])
 
-    compared = scratch.save(gathered.where("range IS NOT NULL").select("range", "suffixes").groupBy("range").applyInArrow(
+    compared = scratch.save(gathered.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
         compare, "doc_id bigint, spans binary, asks binary"))
+    asks = (gathered.select("doc_id", "asks").union(compared.select("doc_id", "asks")).where("asks IS NOT NULL")
+            .groupBy("doc_id").agg(F.collect_list("asks").alias("asks")))
+    held = scratch.save(single_windows(docs.join(asks, "doc_id"), PARTS_EACH * (len(splitters) + 1)))
+    at_ends = held.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
+        _held_earlier, "doc_id bigint, spans binary")
+    found = [table.where("spans IS NOT NULL").select("doc_id", "spans") for table in (gathered, compared, held)]
+    return reduce(DataFrame.union, found, scratch.save(at_ends))
+
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def single_windows(docs: DataFrame, parts: int) -> DataFrame:
+    """The windows that ``docs`` (doc_id, text, asks) ask for, dealt to parts by their hash.
+
+    Rows have either ``owner`` (the part) and ``rows`` (the earliest of equal
+    windows in a slice of the documents), or ``doc_id`` and the ``spans`` of the
+    other ones.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, rows = [], []
-            for doc_id, text, asks in zip(*[column.to_pylist() for column in batch.columns]):
-                data = text.encode("utf-8")
-                for ask in np.frombuffer(b"".join(asks), ASK):
-                    start, width, at = int(ask["start"]), int(ask["width"]), int(ask["at"])
-                    place = start + at
-                    first.append(int.from_bytes(data[place:place + 8], "big"))
-                    rows.append((doc_id, start, width, data[start:start + width + WINDOW]))
-            owner = np.searchsorted(splitters, np.array(first, np.uint64), side="right")
-            ids, starts, widths, texts = zip(*rows) if rows else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(owner, pa.int32()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
-                 pa.array(widths, pa.int32()), pa.array(texts, pa.binary())], ["range", "doc_id", "start", "width", "text"])
-
-    def compare_windows(table: pa.Table) -> pa.Table:
-        ids, starts, widths = (table.column(n).to_numpy().astype(np.int64) for n in ("doc_id", "start", "width"))
-        buffer = np.frombuffer(b"".join(table.column("text").to_pylist()), np.uint8)
-        whole = _window_hashes(buffer)[1]
-        owner = np.repeat(np.arange(len(ids)), widths + 1)
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(widths + 1) - widths - 1, widths + 1)
-        offsets = np.cumsum(widths + WINDOW) - widths - WINDOW
-        value = whole[offsets[owner] + step]
-        doc, start = ids[owner], starts[owner] + step
-        order = sort_by_keys(value, doc, start)
-        again = order[1:][value[order][1:] == value[order][:-1]]
-        again = np.sort(again)
-        edge = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
-        last = np.append(edge[1:], len(again))[:len(edge)] - 1
-        return pa.Table.from_batches([_by_document(
-            doc[again[edge]], _spans(start[again[edge]], start[again[last]] + WINDOW), None, None)]).select(["doc_id", "spans"])
-
-    asks = compared.where("asks IS NOT NULL").groupBy("doc_id").agg(F.collect_list("asks").alias("asks"))
-    at_ends = (docs.join(asks, "doc_id").mapInArrow(
-        extract, "range int, doc_id bigint, start int, width int, text binary")
-        .groupBy("range").applyInArrow(compare_windows, "doc_id bigint, spans binary"))
-    return (gathered.where("spans IS NOT NULL").select("doc_id", "spans")
-            .union(compared.where("spans IS NOT NULL").select("doc_id", "spans"))
-            .union(scratch.save(at_ends)))
+            for part in slices(batch, 1):
+                part = part.take(pc.sort_indices(part.column(0)))
+                ids, buffer, bounds = _buffer(part)
+                asks = [np.frombuffer(b"".join(x), SPAN) for x in part.column(2).to_pylist()]
+                shift = np.repeat(bounds[:-1], [len(x) for x in asks])
+                asks = np.concatenate(asks)
+                size = len(buffer) + 1
+                open_ = np.bincount(shift + asks["start"], minlength=size) - np.bincount(shift + asks["end"], minlength=size)
+                at = np.flatnonzero(np.cumsum(open_))
+                value = mix(_window_hashes(buffer)[1][at])
+                owner = np.searchsorted(bounds, at, side="right") - 1
+                held = np.empty(len(at), HELD)
+                held["hash"], held["doc"], held["start"] = value, np.array(ids, np.int64)[owner], at - bounds[owner]
+                first = np.sort(np.unique(value, return_index=True)[1])
+                again = np.ones(len(at), bool)
+                again[first] = False
+                yield _both(_dealt((value[first] % np.uint64(parts)).astype(np.int32), held[first]), _repeats(held[again]))
+
+    return docs.select("doc_id", "text", "asks").mapInArrow(work, "owner int, rows binary, doc_id bigint, spans binary")
+
+
+def _held_earlier(table: pa.Table) -> pa.Table:
+    """Spans of all windows but the earliest of equal ones."""
+    held = _gathered(table, HELD)
+    held = held[sort_by_keys(held["hash"], held["doc"], held["start"])]
+    again = held[1:][held["hash"][1:] == held["hash"][:-1]]
+    return pa.Table.from_batches([_repeats(again[np.lexsort((again["start"], again["doc"]))])])
+
+
+def _repeats(held: np.ndarray) -> pa.RecordBatch:
+    """Spans that the windows cover, by document; windows are in order, and neighbours share a span."""
+    new = np.flatnonzero((np.diff(held["start"], prepend=-2) != 1) | (np.diff(held["doc"], prepend=held["doc"][:1]) != 0))
+    last = np.append(new[1:], len(held))[:len(new)] - 1
+    none = held[:0]
+    return _by_document(held["doc"][new], _spans(held["start"][new], held["start"][last] + WINDOW),
+                        none["doc"], none).select(["doc_id", "spans"])
 
 
 def drop_repeated(docs: DataFrame) -> DataFrame:

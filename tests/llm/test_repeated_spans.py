@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.repeated_spans import WINDOW, drop_repeated
+from strata.llm.repeated_spans import SPAN, WINDOW, drop_repeated, single_windows
 
 
 def expected(texts):
@@ -61,3 +63,17 @@ def test_swapped_bytes_are_another_string(spark, apart):
             rows[len(rows)] = "".join(passage)
     found_ = found(spark.createDataFrame(list(rows.items()), "doc_id long, text string").coalesce(1))
     assert found_ == expected(rows)
+
+
+def test_windows_of_a_common_passage_are_dealt_evenly(spark):
+    """A passage in every document, between other texts, must not fill one part."""
+    draw = random.Random(3)
+    common = "".join(draw.choices("abcdefgh ", k=150))
+    rows = {i: "".join(draw.choices("ijklmn ", k=120)) + common + "".join(draw.choices("ijklmn ", k=120)) for i in range(400)}
+    asks = np.array([(30, 121), (170, 261)], SPAN).tobytes()
+    docs = spark.createDataFrame([(i, text, [bytearray(asks)]) for i, text in rows.items()],
+                                 "doc_id long, text string, asks array<binary>")
+    sizes = [r["n"] for r in single_windows(docs, 16).where("owner IS NOT NULL").groupBy("owner").agg(
+        F.sum(F.octet_length("rows")).alias("n")).collect()]
+    assert len(sizes) == 16 and max(sizes) < 1.3 * min(sizes)
+    assert found(spark.createDataFrame(list(rows.items()), "doc_id long, text string")) == expected(rows)
