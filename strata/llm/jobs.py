@@ -2,8 +2,9 @@
 
 Every job takes ``(spark, folder)`` and reads the tables it needs from there:
 ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id,
-text), ``labels`` (doc_id, quality, toxic) and ``conversations`` (conv_id, turn,
-role, text).  All return one row per document or conversation.
+text), ``labels`` (doc_id, quality, toxic), ``conversations`` (conv_id, turn,
+role, text) and ``embeddings`` (vec_id, embedding).  Unless they say otherwise,
+they return one row per document or conversation.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    chat_format, decontamination, language_id, line_dedup, near_dedup, piece_tokens, pseudo_likelihood, quality_rules,
-    repeated_spans, sharding,
+    chat_format, decontamination, importance, language_id, line_dedup, near_dedup, phrases, piece_tokens,
+    pseudo_likelihood, quality_rules, repeated_spans, sharding, topk_join,
 )
 
 
@@ -83,3 +84,19 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove strings of 100 bytes or more that stand earlier in the documents, and digest what is left."""
     return repeated_spans.drop_repeated(_table(spark, folder, "documents")).drop("kept")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the rank of the tenth that is drawn by it."""
+    found = importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the greatest inner product for every twentieth vector, one row per match."""
+    return topk_join.top_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 2000 phrases of each language whose words stand together more often than by chance."""
+    return phrases.collocations(_table(spark, folder, "documents"))
