@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from strata.llm.shared import Scratch
 from strata.llm.wordhash import BASE, mix, slices
+from strata.sources.lookups import broadcast_if_small
 
 #: Lower-cases A-Z, turns tabs into spaces and every mark that ends a piece into a line feed.
 CLEAN = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Longer texts are read in parts of about this many bytes.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 UNKNOWN = "und"
 
 
@@ -288,7 +289,7 @@ def _ranked(counted: DataFrame, scratch: Scratch, rules: PhraseRules) -> DataFra
         "head", F.expr("substring_index(phrase, ' ', k)")).withColumn("tail", F.expr("substring_index(phrase, ' ', k - size)"))
     scored = scratch.save(
         cut.join(parts.toDF("lang", "head", "l"), ["lang", "head"]).join(parts.toDF("lang", "tail", "r"), ["lang", "tail"])
-        .join(totals, "lang")
+        .join(broadcast_if_small(totals), "lang")
         .withColumn("score", F.expr("(CAST(1000 * a AS DECIMAL(19,0)) * words)"
                                     " DIV (CAST(l AS DECIMAL(19,0)) * CAST(r AS DECIMAL(19,0)))"))
         .groupBy("lang", "phrase", "a", "first_doc", "size", F.col("words").cast("bigint").alias("n"))
