@@ -34,8 +34,8 @@ BANDS, ROWS = 28, 6
 FEATURES = "doc_id bigint, content binary, bands array<bigint>, shingles binary"
 
 
-def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: owner number, 48-bit hash and count, sorted by owner and hash.
+def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, ...]:
+    """Distinct shingles of each text: owner number, 48-bit hash, count and 64-bit hash, sorted by owner and hash.
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
@@ -48,11 +48,14 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, n
     for step in range(words):
         inside = first + step < starts[owner + 1]
         value[inside] = (value[inside] + hashes[first[inside] + step]) * BASE
-    keys = np.sort((owner.astype(np.uint64) << np.uint64(48)) | (mix(value) >> np.uint64(16)))
+    value = mix(value)
+    keys = (owner.astype(np.uint64) << np.uint64(48)) | (value >> np.uint64(16))
+    order = np.argsort(keys)
+    keys, value = keys[order], value[order]
     new = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0) if len(keys) else np.empty(0, np.int64)
     counts = np.diff(np.append(new, len(keys)))
     keys = keys[new]
-    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts, value[new]
 
 
 def signatures(owner: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int, size: int) -> np.ndarray:
@@ -90,21 +93,26 @@ def _bands(registers: np.ndarray) -> np.ndarray:
     return bands.view(np.int64)
 
 
-def _features(part: pa.RecordBatch) -> pa.RecordBatch:
-    owner, shingle, count = shingle_sets(part.column(1).to_pylist())
+def _features(part: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    owner, shingle, count, full = shingle_sets(part.column(1).to_pylist())
     n = part.num_rows
+    edges = np.searchsorted(owner, np.arange(n + 1))
+    # One shingle more or less takes a smaller set below the threshold, so only equal sets can match it.
+    small = np.diff(edges) < threshold / (1 - threshold) - 1e-9 if threshold < 1 else np.ones(n, bool)
     bands = list(_bands(signatures(owner, shingle, np.ones(len(owner)), n, BANDS * ROWS)))
+    for doc in np.flatnonzero(small).tolist():
+        bands[doc] = np.empty(0, np.int64)
     # Without repeated shingles both weightings give the same bands.
-    repeats = np.unique(owner[count > 1])
+    repeats = np.unique(owner[(count > 1) & ~small[owner]])
     some = np.isin(owner, repeats)
     weighted = _bands(signatures(np.searchsorted(repeats, owner[some]), shingle[some], count[some].astype(np.float64),
                                  len(repeats), BANDS * ROWS))
     for doc, more in zip(repeats.tolist(), weighted):
         bands[doc] = np.concatenate([bands[doc], more])
-    edges = np.searchsorted(owner, np.arange(n + 1))
     sets = [(shingle[a:b] >> np.uint64(16)).astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
     return pa.RecordBatch.from_arrays(
-        [part.column(0), pa.array([hashlib.md5(s).digest() if s else None for s in sets], pa.binary()),
+        [part.column(0), pa.array([hashlib.md5(full[a:b].tobytes()).digest() if b > a else None
+                                   for a, b in zip(edges, edges[1:])], pa.binary()),
          pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
         ["doc_id", "content", "bands", "shingles"])
 
@@ -140,7 +148,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                yield _features(part)
+                yield _features(part, threshold)
 
     features = scratch.save(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
                             .mapInArrow(work, FEATURES))
@@ -160,9 +168,10 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
 
     Each round picks members of every bucket as its centres and compares them
     with the members that no known link connects to them yet.  A centre has then
-    met its whole bucket and leaves it.  A bucket is finished when its remaining
-    members are all connected, so no link between groups is lost, and large
-    groups of near copies need few comparisons for each member.
+    met its whole bucket and leaves it.  All links found so far are followed to
+    their end before the next round, so a group of near copies drops out of its
+    buckets as soon as any chain connects it.  A bucket is finished when its
+    remaining members are all connected; no link between groups is lost.
     """
     buckets = copies.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -189,11 +198,9 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
             pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set")), "a")
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set")), "b"), threshold))
         links.append(found.select("a", "b"))
-        # Classes with one name are connected; that some connected ones still differ only costs comparisons.
-        hooks = found.groupBy(F.col("high").alias("class")).agg(F.min("low").alias("to"))
-        hooks = scratch.save(hooks.join(hooks.select(F.col("class").alias("to"), F.col("to").alias("further")), "to", "left")
-                             .select("class", F.coalesce("further", "to").alias("to")))
+        merged = connected(found.select(F.col("low").alias("a"), F.col("high").alias("b")), scratch).select(
+            F.col("node").alias("class"), F.col("component").alias("to"))
         members = (members.join(centres.select("bucket", F.col("centre").alias("doc")), ["bucket", "doc"], "left_anti")
-                   .join(hooks, "class", "left").select("doc", "bucket", F.coalesce("to", "class").alias("class")))
+                   .join(merged, "class", "left").select("doc", "bucket", F.coalesce("to", "class").alias("class")))
         centres_each *= 8
     return reduce(DataFrame.union, links, members.select(F.col("doc").alias("a"), F.col("doc").alias("b")))

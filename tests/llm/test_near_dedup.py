@@ -60,6 +60,14 @@ def test_repeated_lines_do_not_hide_a_pair(spark):
     assert found == classes(texts) == {i: i // 2 * 2 for i in texts}
 
 
+def test_short_texts_match_only_if_equal(spark):
+    """Very many texts of two words, all different but for the last ten."""
+    rows = spark.range(400_000).selectExpr("id AS doc_id", "concat('title', id % 700, ' n', least(id, 399990) div 7) AS text")
+    found = near_duplicates(rows)
+    equal = rows.groupBy("text").agg({"doc_id": "min"}).count()
+    assert found.select("class_id").distinct().count() == equal
+
+
 def test_no_rows(no_documents):
     assert near_duplicates(no_documents).count() == 0
 
