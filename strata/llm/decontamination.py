@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from strata.llm.shared import Scratch
 from strata.llm.wordhash import split_text
 
-SEGMENT_WORDS = 1 << 20
+SEGMENT_WORDS = 1 << 19
 #: Bytes of test text that are sent to the executors at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 SEGMENT = "doc_ids array<bigint>, starts array<int>, n_words array<int>, terms binary, counts binary, positions binary"
+OCCURRENCES = "doc_id bigint, hits array<int>, items array<string>"
 
 
 class Segment:
@@ -165,11 +166,10 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 13, within:
                     yield _occurrences(segment, doc_ids, n_words, windows, within)
         return work
 
-    found = [index.mapInArrow(searcher(block), "doc_id bigint, hits array<int>, items array<string>")
-             for block in _blocks(items)]
-    if not found:
-        return index.sparkSession.createDataFrame([], "doc_id bigint, hits array<int>, items array<string>")
-    return reduce(DataFrame.unionByName, found)
+    scratch = Scratch(index.sparkSession, "passages")
+    # One block after the other, so that the driver and the executors hold one at a time.
+    found = [scratch.save(index.mapInArrow(searcher(block), OCCURRENCES)) for block in _blocks(items)]
+    return reduce(DataFrame.unionByName, found, index.sparkSession.createDataFrame([], OCCURRENCES))
 
 
 def _occurrences(segment: Segment, doc_ids: list[int], n_words: list[int],

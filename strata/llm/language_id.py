@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from strata.llm.wordhash import slices
 
@@ -102,8 +101,8 @@ def fit(labelled: DataFrame, sample_rows: int = 2000, landmarks: int = 256, ridg
     return LanguageModel(languages, (mark_vectors.T @ (root @ solved)).astype(np.float32))
 
 
-def identify(docs: DataFrame, model: LanguageModel, carried: Column | None = None) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) of every whole text, and ``carried`` if it is given.
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """doc_id, lang_pred and score (0 to 1) of every whole text.
 
     A text that is NULL or has no letter gets the language ``und`` and score 0,
     and so does every text if the model knows no language.
@@ -125,14 +124,11 @@ def identify(docs: DataFrame, model: LanguageModel, carried: Column | None = Non
                         for i, best in zip(np.flatnonzero(known), scored.argmax(axis=1)):
                             names[i] = model.languages[best]
                     yield pa.RecordBatch.from_arrays(
-                        [rows.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                         *rows.columns[2:]], ["doc_id", "lang_pred", "score", *rows.schema.names[2:]])
-
-    chosen = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"),
-                         *([] if carried is None else [carried.alias("carried")]))
-    schema = StructType([StructField("doc_id", LongType()), StructField("lang_pred", StringType()),
-                         StructField("score", DoubleType()), *chosen.schema.fields[2:]])
-    return chosen.mapInArrow(work, schema)
+                        [rows.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                        ["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
+        work, "doc_id bigint, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:

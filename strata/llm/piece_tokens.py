@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "\u2581"
-#: Words kept per Python worker; a full cache starts anew, so memory stays bounded.
-CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 20
+#: Results kept per Python worker; a full cache starts anew, and longer words are never kept.
+CACHED_BYTES = 64 << 20
+CACHED_PAIRS = 1 << 19
+LONGEST_CACHED = 64
 NORMAL, BYTE = 1, 6
 
 RESULT = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
@@ -58,8 +59,9 @@ class PieceCodec:
         self._byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
         self._bytes = {i: b for b, i in self._byte_ids.items()}
         self._halves: dict[int, tuple[int, int]] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._words: dict[str, tuple[str, int, str]] = {}
+        self._cached = 0
         self._matcher = ahocorasick.Automaton()
         for piece, i in self._ids.items():
             if self._reachable(piece, i):
@@ -130,7 +132,7 @@ class PieceCodec:
         if SPACE * 2 in word:
             # Pieces of several spaces share one score, which the table can't order.
             return [i for part in self._merge(list(word)) for i in self._with_bytes(part)]
-        pairs, can_follow = self._pairs, self._can_follow
+        pairs, can_follow, n_pieces = self._pairs, self._can_follow, len(self.pieces)
         if len(pairs) > CACHED_PAIRS:
             pairs.clear()
         last = [-1] * (len(word) + 1)
@@ -141,7 +143,7 @@ class PieceCodec:
             start = end + 1 - size
             before = last[start]
             if before >= 0:
-                pair = (before, piece)
+                pair = before * n_pieces + piece
                 fits = pairs.get(pair)
                 if fits is None:
                     fits = pairs[pair] = can_follow(before, piece)
@@ -193,12 +195,22 @@ class PieceCodec:
         """Comma-joined ids, their number and their text, from the cache if it is there."""
         found = self._words.get(word)
         if found is None:
-            if len(self._words) > CACHED_WORDS:
-                self._words.clear()
             ids = self.encode_word(word)
-            found = self._words[word] = (",".join(map(str, ids)), len(ids), self._surface(ids))
+            found = (",".join(map(str, ids)), len(ids), self._surface(ids))
+            if len(word) <= LONGEST_CACHED:
+                # About 300 bytes for the objects, and up to 4 for each character of the texts.
+                self._cached += 300 + 8 * len(word) + len(found[0])
+                if self._cached > CACHED_BYTES:
+                    self.forget()
+                self._words[word] = found
         return found
 
+    def forget(self) -> None:
+        """Empty the caches."""
+        self._words.clear()
+        self._pairs.clear()
+        self._cached = 0
+
 
 def _decode_bytes(run: bytes) -> str:
     return run.decode("utf-8", "replace")
@@ -241,6 +253,8 @@ def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
                     [part.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()),
                      pa.array(sha, pa.string()), pa.array(decoded, pa.string())],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "decoded"])
+        # Spark keeps the Python process for the tasks of later stages.
+        codec.forget()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         work, f"{RESULT}, decoded string")
