@@ -21,12 +21,16 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in a language that the labelled ones are written in."""
+    """Keep documents written in a language that the labelled ones are written in.
+
+    Without labelled documents no language is known, and every document stays.
+    """
     model = language_id.fit(docs.where(~language_id.held_out(F.col("doc_id"))))
-    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
-    found = language_id.identify(docs, model, carried=row)
+    if not model.languages:
+        return docs
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select("carried.*")
+    foreign = Scratch(spark, "foreign").save(language_id.identify(docs, model).where(~known).select("doc_id"))
+    return docs.join(foreign, "doc_id", "left_anti").select(docs.columns)
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
