@@ -97,20 +97,36 @@ def first_conflict(table: DataFrame | None, rows: DataFrame, keys: Sequence[str]
     return per_key.agg(F.min(fail)).collect()[0][0]
 
 
+def _outer_batches(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per non-NULL key: its first and last batch, each with its number of rows and one of them.
+
+    Every task reduces a key to one row per batch, and then to the two outer
+    batches, before rows are shuffled, so a key with very many rows stays cheap.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    per_batch = (rows.where(_not_null(keys)).groupBy(*keys, ORD)
+                 .agg(F.struct(ORD, F.count(F.lit(1)).alias("n"), F.max(row).alias("row")).alias("_batch_rows")))
+    return per_batch.groupBy(*keys).agg(F.min("_batch_rows").alias("_first"), F.max("_batch_rows").alias("_last"))
+
+
+def _whole_first_batches(rows: DataFrame, ends: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows of the first batch of those keys that it holds more than once."""
+    several = ends.where("_first.n > 1").select(*keys, F.col(f"_first.{ORD}").alias(ORD))
+    return rows.join(several, [*keys, ORD], "left_semi")
+
+
 def _winners(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Per non-NULL key: the row of its last batch, and how many rows it inserts.
 
     A key first seen in a batch inserts that batch's rows; later batches
     replace them, so a key seen again keeps ``_copies`` copies of its last row.
     """
-    w = Window.partitionBy(*keys)
-    keyed = (rows.where(_not_null(keys)).withColumn("_first", F.min(ORD).over(w))
-             .withColumn("_last", F.max(ORD).over(w)))
-    keyed = keyed.withColumn("_n_first", F.sum(F.when(F.col(ORD) == F.col("_first"), 1)).over(w))
-    return (keyed.where(F.col(ORD) == F.col("_last"))
-            .withColumn("_copies", F.when(F.col("_last") > F.col("_first"), F.col("_n_first"))
-                        .otherwise(F.lit(1)))
-            .select(*columns, "_copies"))
+    ends = _outer_batches(rows, keys, columns)
+    again = F.col(f"_last.{ORD}") > F.col(f"_first.{ORD}")
+    single = ends.where(again | (F.col("_first.n") == 1)).select(
+        "_last.row.*", F.when(again, F.col("_first.n")).otherwise(F.lit(1)).alias("_copies"))
+    repeated = _whole_first_batches(rows, ends.where(~again), keys)
+    return single.unionByName(repeated.select(*columns, F.lit(1).cast("bigint").alias("_copies")))
 
 
 def _repeat(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -151,9 +167,9 @@ def _merge_insert_only(table: DataFrame | None, rows: DataFrame, keys: list[str]
                        columns: list[str]) -> DataFrame:
     keyed = rows.where(_not_null(keys))
     unkeyed = rows.where(~_not_null(keys)).select(*columns)
-    w = Window.partitionBy(*keys)
-    firsts = (keyed.withColumn("_first", F.min(ORD).over(w))
-              .where(F.col(ORD) == F.col("_first")).select(*columns))
+    ends = _outer_batches(keyed, keys, columns)
+    firsts = ends.where("_first.n = 1").select("_first.row.*").unionByName(
+        _whole_first_batches(keyed, ends, keys).select(*columns))
     if table is None:
         return firsts.unionByName(unkeyed)
     batch_keys = broadcast_if_small(firsts.select(*keys).distinct())
@@ -232,3 +248,29 @@ def audit_changes(before: DataFrame, after: DataFrame, batch: DataFrame, key: st
     change = (F.when(F.col(key).isNull() | F.col("before_source_file").isNull(), "inserted")
               .when(F.col("_touched").isNotNull(), "updated").otherwise("untouched"))
     return labelled.select("*", change.alias("change"))
+
+
+def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Keys whose rows differ between two states of a table, in any column or in how often they occur.
+
+    NULL equals NULL, in keys and values.  ``change`` is ``added``, ``removed`` or
+    ``changed``; ``rows_*`` and ``amount_*`` are each state's rows and their sum of
+    ``amount`` (NULL without one).  Equal rows are counted in every task before
+    they are shuffled.
+    """
+    columns = after.columns
+    count = F.lit(1).cast("bigint")
+    both = (before.select(columns).withColumns({"_before": count, "_after": F.lit(0).cast("bigint")})
+            .unionByName(after.select(columns).withColumns({"_before": F.lit(0).cast("bigint"), "_after": count})))
+    rows = both.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+
+    def total(side: str) -> Column:
+        return F.sum(F.when(F.col(side) > 0, F.col(amount) * F.col(side)))
+
+    found = rows.groupBy(*keys).agg(
+        F.sum("_before").alias("rows_before"), F.sum("_after").alias("rows_after"),
+        total("_before").alias("amount_before"), total("_after").alias("amount_after"),
+        F.bool_or(F.col("_before") != F.col("_after")).alias("_differs")).where("_differs")
+    change = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
+              .otherwise("changed"))
+    return found.select(*keys, change.alias("change"), "rows_before", "rows_after", "amount_before", "amount_after")

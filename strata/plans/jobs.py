@@ -18,13 +18,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.merge import changed_keys
 from strata.operators.profile import approx_profile
 from strata.plans import behaviour, incremental, layers, quality, reports, returns, specs
 from strata.plans.retail import Retail, warehouse_for
 from strata.session import pin_utc
-from strata.sources.inference import apply_types, infer_text_types, read_csv_text
-from strata.sources.landing import file_landing_times, read_landing_csv, with_landing_log
-from strata.sources.tables import Layout, create_external_table, overwrite_table, publish_view, sql_over_views
+from strata.sources.inference import apply_types, infer_text_types, read_csv_inferred, read_csv_text
+from strata.sources.landing import (
+    RAW_LINE, file_landing_times, read_landing_csv, read_landing_lines, with_landing_log,
+)
+from strata.sources.snapshots import SnapshotTable
+from strata.sources.tables import (
+    Layout, create_external_table, overwrite_table, publish_view, sql_over_views, table_details,
+)
 
 
 def _retail(spark: SparkSession, landing_dir: str) -> Retail:
@@ -112,17 +118,40 @@ def publish_reporting_view(spark: SparkSession, layout: Layout) -> str:
                         layers.transactions_denorm_sql(**names))
 
 
+def _refresh_gold(landings: Retail, layout: Layout) -> None:
+    """Write the gold tables side by side, straight from the landings."""
+    layout.ensure(landings.spark)
+    gold = {"fact": landings.gold_fact(), "dates": landings.gold_dates(), "products": landings.gold_products(),
+            "customers": landings.gold_customers()}
+    _write_all([lambda k=k, df=df: overwrite_table(df, layout, "gold", GOLD_TABLES[k])
+                for k, df in gold.items()], parallel=len(gold))
+
+
 def transactions_denorm(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Refresh the gold tables, publish the reporting view and return its rows."""
-    r = _retail(spark, landing_dir)
     layout = warehouse_for(spark, landing_dir)
-    overwrite_table(r.gold_fact(), layout, "gold", GOLD_TABLES["fact"])
-    overwrite_table(r.gold_dates(), layout, "gold", GOLD_TABLES["dates"])
-    overwrite_table(r.gold_products(), layout, "gold", GOLD_TABLES["products"])
-    overwrite_table(r.gold_customers(), layout, "gold", GOLD_TABLES["customers"])
+    _refresh_gold(_retail(spark, landing_dir), layout)
     return spark.table(publish_reporting_view(spark, layout))
 
 
+def gold_table_details(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Refresh the gold tables, then store and report their sizes and column statistics."""
+    layout = warehouse_for(spark, landing_dir)
+    _refresh_gold(_retail(spark, landing_dir), layout)
+    return table_details(spark, [layout.name("gold", table) for table in GOLD_TABLES.values()])
+
+
+def latest_fact_changes(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Order lines that the latest refresh of the stored gold fact added, changed or removed.
+
+    Both states come from the table's commit log, so this also works after a restart.
+    """
+    table = GOLD_TABLES["fact"]
+    before, after = SnapshotTable(spark, layout.name("gold", table), layout.location("gold", table)).last_two()
+    return changed_keys(before, after, ["transaction_id", "seq_no"], "net_amount_sgd").withColumnsRenamed(
+        {"amount_before": "net_sgd_before", "amount_after": "net_sgd_after"})
+
+
 # ------------------------------------------------------------ pipelines
 
 
@@ -251,6 +280,30 @@ def land_stock_quotes(landing: DataFrame, source: str, layout: Layout) -> DataFr
     return spark.table(name)
 
 
+def stock_quotes_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed stock quotes from a folder of CSV files, whatever columns their headers name, and ``_source_file``."""
+    return read_csv_inferred(spark, folder, root=folder).withColumnRenamed("file_name", "_source_file")
+
+
+def land_order_items_csv(spark: SparkSession, folder: str, log: DataFrame, layout: Layout) -> DataFrame:
+    """Land order-item CSV files; malformed lines go to a table of their own and don't stop the load.
+
+    Good lines become ``brz_order_items``, malformed ones ``brz_order_items_malformed``
+    with their file and full text.  Returns all lines: the data columns (NULL for
+    a malformed line), ``file_name`` and ``raw_line`` (NULL for a good one).
+    """
+    pin_utc(spark)
+    schema = specs.ORDER_ITEMS.schema
+    lines = with_landing_log(read_landing_lines(spark, folder, schema, root=folder), log)
+    bronze = overwrite_table(layers.bronze(specs.ORDER_ITEMS, lines.where(F.col(RAW_LINE).isNull())),
+                             layout, "bronze", specs.ORDER_ITEMS.table)
+    malformed = overwrite_table(
+        lines.where(F.col(RAW_LINE).isNotNull()).select("file_name", RAW_LINE, F.current_timestamp().alias("ingested_at")),
+        layout, "bronze", f"{specs.ORDER_ITEMS.table}_malformed")
+    return (spark.table(bronze).select(*schema.fieldNames(), "file_name")
+            .unionByName(spark.table(malformed).select("file_name", RAW_LINE), allowMissingColumns=True))
+
+
 def stock_monthly_prices(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Land a folder of headered stock-quote CSV files and report monthly prices per ticker."""
     pin_utc(spark)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions import converted_amount, month_start, normalized_code
 from strata.operators.enrich import lookup_normalized
 from strata.plans.layers import FACT_COLUMNS
+from strata.sources.lookups import broadcast_if_small
 
 
 def _lines() -> F.Column:
@@ -94,7 +95,7 @@ def currency_mix(fact: DataFrame, rates: DataFrame) -> DataFrame:
         _lines(), F.sum("net_amount").cast("double").alias("net_local"), _sum_sgd())
     known = rates.select(F.col("currency").alias("_rate_code")).distinct()
     out = (per_text.withColumn("normalized", normalized_code("unit_price_currency"))
-           .join(F.broadcast(known), F.col("normalized") == F.col("_rate_code"), "left"))
+           .join(broadcast_if_small(known), F.col("normalized") == F.col("_rate_code"), "left"))
     return out.select("unit_price_currency", "normalized",
                       F.col("_rate_code").isNotNull().alias("has_rate"),
                       "lines", "net_local", "net_sgd")
@@ -123,8 +124,12 @@ def quarterly_sales_by_country(view: DataFrame) -> DataFrame:
 
 
 def discount_depth_distribution(fact: DataFrame) -> DataFrame:
-    """Lines, discount and gross per 10-point discount band (NULL its own band)."""
-    band = (F.floor(F.col("discount_percent") / F.lit(10.0)) * 10).cast("int")
+    """Lines, discount and gross per 10-point discount band.
+
+    NULL is its own band, which also takes percents too large for an integer.
+    """
+    band = F.when(F.abs("discount_percent") < F.lit(float((1 << 31) - 10)),
+                  (F.floor(F.col("discount_percent") / F.lit(10.0)) * 10).cast("int"))
     return fact.groupBy(band.alias("band")).agg(
         _lines(), F.sum("discount_amount").alias("discount_total"),
         F.sum("gross_amount").cast("double").alias("gross"))
@@ -198,9 +203,13 @@ def monthly_prices(quotes: DataFrame) -> DataFrame:
         value = F.col(name).cast("string").try_cast("double")
         return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
+    # Volumes are stored as doubles if any of them has a fraction.
+    volume = number("volume")
+    whole = F.coalesce(F.col("volume").cast("string").try_cast("bigint"),
+                       F.when(volume % 1 == 0, volume).try_cast("bigint"))
     day = F.try_to_date(F.col("trade_date").cast("string"), "yyyy-MM-dd")
     rows = quotes.select("ticker", day.alias("day"), *[number(c).alias(c) for c in ("low", "high", "close")],
-                         F.col("volume").cast("string").try_cast("bigint").alias("volume"))
+                         whole.alias("volume"))
     priced = F.when(F.col("close").isNotNull(), F.struct("day", "close"))
     return (rows.where("ticker IS NOT NULL AND day IS NOT NULL")
             .groupBy("ticker", month_start("day").alias("month"))

@@ -9,6 +9,7 @@ driver.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.sources.landing import CSV_DIALECT, source_file
+from strata.sources.lookups import broadcast_if_small
 
 # Candidate types, narrowest first.
 TYPE_LADDER = ("int", "bigint", "double", "date")
@@ -51,12 +53,46 @@ def apply_types(df: DataFrame, types: dict[str, str], date_format: str = DATE_FO
     return [parse_as(F.col(n), t, date_format).alias(n) for n, t in types.items()]
 
 
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of every text file of a folder: ``_path`` and ``header``."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_path"),
+                                         F.col("_metadata.file_block_start").alias("_start"),
+                                         F.monotonically_increasing_id().alias("_line"))
+    return lines.where("_start = 0").groupBy("_path").agg(F.min_by("value", "_line").alias("header"))
+
+
 def read_csv_text(spark: SparkSession, path: str, *, root: str | None = None, sep: str = ",") -> DataFrame:
-    """A headered CSV folder as text, with column names from the header and ``file_name``."""
-    header = spark.read.option("header", True).option("sep", sep).csv(path).columns
-    text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-    return (spark.read.schema(text).options(**CSV_DIALECT, sep=sep).csv(path)
-            .select(*header, source_file(root).alias("file_name")))
+    """A folder of headered CSV files as text, each value in the column that its own file's header names.
+
+    Files may order their columns differently and lack some, which are NULL then.
+    Columns come in the order of the first file (by path), followed by those that
+    only later files have; of columns with one name in a file the first counts.
+    ``file_name`` keeps each row's source file.  The driver sees every distinct
+    header once, however many files there are.
+    """
+    headers = file_headers(spark, path)
+    distinct = headers.groupBy("header").agg(F.min("_path").alias("first")).orderBy("first").collect()
+    names = [next(csv.reader([row["header"].rstrip("\r")], delimiter=sep), []) for row in distinct]
+    columns = list(dict.fromkeys(name for header in names for name in header))
+    width = max(map(len, names), default=0)
+    text = T.StructType([T.StructField(f"_field{i}", T.StringType()) for i in range(width)])
+    rows = spark.read.schema(text).options(**CSV_DIALECT, sep=sep).csv(path).select(
+        "*", F.col("_metadata.file_path").alias("_path"), source_file(root).alias("file_name"))
+    if len(names) == 1:
+        return rows.select(*[F.col(f"_field{names[0].index(c)}").alias(c) for c in columns], "file_name")
+    numbers = {row["header"]: i for i, row in enumerate(distinct)}
+    layout = F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]) if numbers else F.lit(None)
+    rows = rows.join(broadcast_if_small(headers.select("_path", layout[F.col("header")].alias("_layout"))), "_path")
+
+    def value(column: str) -> Column:
+        places: dict[int, list[int]] = {}
+        for number, header in enumerate(names):
+            if column in header:
+                places.setdefault(header.index(column), []).append(number)
+        return F.coalesce(*[F.when(F.col("_layout").isin(numbers), F.col(f"_field{place}"))
+                            for place, numbers in places.items()])
+
+    return rows.select(*[value(c).alias(c) for c in columns], "file_name")
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *, root: str | None = None,

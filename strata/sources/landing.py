@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.sources.lookups import broadcast_if_small
 
@@ -49,6 +49,27 @@ def read_landing_csv(spark: SparkSession, path: str, schema: StructType, *,
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LANDED))
 
 
+RAW_LINE = "raw_line"
+
+
+def read_landing_lines(spark: SparkSession, path: str, schema: StructType, *, root: str | None = None,
+                       sep: str = ",") -> DataFrame:
+    """Headered CSV files with malformed lines kept apart: the data columns, ``raw_line`` and lineage.
+
+    A line with as many fields as the schema gives its values, and ``raw_line``
+    is NULL.  Any other line is malformed: its values are all NULL and
+    ``raw_line`` is its full text.  Quoted text may hold line breaks, so each
+    file is read by one task.
+    """
+    fields = StructType([*schema.fields, StructField(RAW_LINE, StringType())])
+    lines = spark.read.schema(fields).options(
+        **CSV_DIALECT, sep=sep, multiLine=True, columnNameOfCorruptRecord=RAW_LINE, columnPruning=False).csv(path)
+    good = F.col(RAW_LINE).isNull()
+    return lines.select(*[F.when(good, F.col(c)).alias(c) for c in schema.fieldNames()], RAW_LINE,
+                        source_file(root).alias(FILE),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LANDED))
+
+
 def with_landing_log(landing: DataFrame, log: DataFrame) -> DataFrame:
     """Landed lines whose file and landing time come from a log instead of the file system.
 

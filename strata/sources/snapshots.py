@@ -2,21 +2,24 @@
 
 Spark cannot overwrite a table that the same query reads, and a merge must
 read the table it replaces.  A :class:`SnapshotTable` therefore writes every
-new state to a fresh folder and then commits it by appending one row to its
-log (``<location>/_log``).  The log row names the data folder, the landed
-files (or stream batch) the commit applied, and is the single commit point:
+new state to a fresh folder and then commits it by adding one row to its log.  Each
+log row has a folder of its own (``<location>/_log/<id>``), so commits that run at
+the same time never touch each other's files.  The row names the data folder, the
+landed files (or stream batch) the commit applied, and is the single commit point:
 
 * a crash before the log append leaves an unreferenced folder and no change;
 * a crash after it is repaired on the next access, which re-points the
   catalog table at the newest committed folder.
 
 So a restarted load resumes at the first unapplied file and never applies a
-file twice.  One writer per table is assumed; there is no concurrency
-control and old folders are kept until removed by their owner.
+file twice.  Jobs may refresh one table at the same time; the later commit is the
+table's state.  Merges read the state that they replace and need to be the only
+writer.  Old folders are kept until removed by their owner.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -37,6 +40,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+#: Pointing a catalog table at new files takes several statements.
+_CATALOG = threading.Lock()
+
+
 class SnapshotTable:
     """A catalog table whose state advances by committed snapshots."""
 
@@ -52,18 +59,19 @@ class SnapshotTable:
     # -- log -------------------------------------------------------------
     def log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self.log_path)
         except AnalysisException:
             return None
 
     def head(self) -> Row | None:
-        """The newest commit in the log (cached after the first read; one writer is assumed).
+        """The newest commit in the log (cached after the first read).
 
         The log alone decides: a crash after the log append can leave the
         catalog table one snapshot behind.
         """
         if self._head is None and (log := self.log()) is not None:
-            self._head = log.orderBy(F.col("version").desc()).first()
+            self._head = log.orderBy(
+                F.desc("version"), F.desc("committed_at"), F.desc("data_path")).first()
         return self._head
 
     def exists(self) -> bool:
@@ -91,6 +99,18 @@ class SnapshotTable:
         self._register(head.data_path)
         return self.spark.table(self.name)
 
+    def last_two(self) -> tuple[DataFrame, DataFrame]:
+        """The state before the newest commit and the one after it, from the log alone.
+
+        Before the first commit a table is empty.
+        """
+        if self.head() is None:
+            raise ValueError(f"{self.name} has no committed snapshot")
+        newest = (self.log().orderBy(F.desc("version"), F.desc("committed_at"), F.desc("data_path"))
+                  .select("data_path").limit(2).collect())
+        after, *before = [self.spark.read.parquet(row["data_path"]) for row in newest]
+        return (before[0] if before else after.limit(0)), after
+
     def commit(self, df: DataFrame, *, sources: list[tuple[str, object]] | None = None,
                batch_id: int | None = None) -> int:
         """Write ``df`` as the next snapshot and commit it; returns its version."""
@@ -108,7 +128,7 @@ class SnapshotTable:
         log_row = (self.spark.createDataFrame(entry, T.StructType(LOG_SCHEMA.fields[:-1]))
                    .withColumn("committed_at", F.current_timestamp())
                    .select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]))
-        log_row.coalesce(1).write.mode("append").parquet(self.log_path)
+        log_row.coalesce(1).write.parquet(f"{self.log_path}/{version:06d}-{uuid.uuid4().hex[:12]}")
         self._head = Row(**{f.name: v for f, v in zip(LOG_SCHEMA.fields, entry[0] + (None,))})
         self._register(path, df.schema)
         return version
@@ -120,6 +140,10 @@ class SnapshotTable:
 
     def _register(self, path: str, schema: T.StructType | None = None) -> None:
         """Point the catalog table at ``path`` (metadata only; no data moves)."""
+        with _CATALOG:
+            self._point_at(path, schema)
+
+    def _point_at(self, path: str, schema: T.StructType | None) -> None:
         spark = self.spark
         if "." in self.name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name.split('.')[0]}")

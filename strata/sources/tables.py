@@ -8,6 +8,7 @@ write -- full refresh or keyed merge -- commits a new snapshot through
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,3 +132,38 @@ def replace_table_as(spark: SparkSession, layout: Layout, layer: str, table: str
     """Replace a layer table, schema included, with the result of a SQL query."""
     return overwrite_table(sql_over_views(spark, query, **frames), layout, layer, table,
                            evolve=False)
+
+
+DETAILS = ("table_name string, column_name string, data_type string, row_count bigint, null_count bigint,"
+           " distinct_values bigint, min_value double, max_value double, location string, size_bytes bigint")
+NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
+def table_details(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Location, size and column statistics of stored tables, one row per table and column.
+
+    ``ANALYZE TABLE`` computes the statistics with one scan per table and keeps them
+    in the catalog, where the planner finds them for later joins.  Pointing a table
+    at a new snapshot drops them.  Distinct values are estimates, about 1% off.
+    """
+    accuracy = "spark.sql.statistics.ndv.maxError"
+    before = spark.conf.get(accuracy)
+    found = []
+    for name in names:
+        spark.conf.set(accuracy, "0.01")
+        try:
+            spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        finally:
+            spark.conf.set(accuracy, before)
+        table = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        size, rows = (int(part.split()[0]) for part in table["Statistics"].split(", "))
+        for field in spark.table(name).schema.fields:
+            column = {r["info_name"]: r["info_value"] for r in spark.sql(
+                f"DESCRIBE TABLE EXTENDED {name} `{field.name}`").collect()}
+            known = {k: None if column.get(k) in (None, "NULL") else column[k]
+                     for k in ("num_nulls", "distinct_count", "min", "max")}
+            kind = field.dataType.simpleString()
+            limits = [float(known[k]) if known[k] is not None and kind.startswith(NUMBERS) else None for k in ("min", "max")]
+            found.append((name.split(".")[-1], field.name, kind, rows, int(known["num_nulls"] or 0),
+                          int(known["distinct_count"] or 0), *limits, table["Location"], size))
+    return spark.createDataFrame(found, DETAILS)
