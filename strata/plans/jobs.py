@@ -280,16 +280,20 @@ def land_stock_quotes(landing: DataFrame, source: str, layout: Layout) -> DataFr
     return spark.table(name)
 
 
-def stock_quotes_from_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed stock quotes from a folder of CSV files, whatever columns their headers name, and ``_source_file``."""
-    return read_csv_inferred(spark, folder, root=folder).withColumnRenamed("file_name", "_source_file")
+def stock_quotes_from_csv(spark: SparkSession, folder: str, log: DataFrame) -> DataFrame:
+    """Typed stock quotes from a folder of CSV files, whatever columns their headers name.
+
+    ``log`` names the file that each subfolder stands for; it becomes ``_source_file``.
+    """
+    return with_landing_log(read_csv_inferred(spark, folder, root=folder), log).withColumnRenamed(
+        "file_name", "_source_file")
 
 
 def land_order_items_csv(spark: SparkSession, folder: str, log: DataFrame, layout: Layout) -> DataFrame:
     """Land order-item CSV files; malformed lines go to a table of their own and don't stop the load.
 
     Good lines become ``brz_order_items``, malformed ones ``brz_order_items_malformed``
-    with their file and full text.  Returns all lines: the data columns (NULL for
+    with their file, full text and, if it can be read, order id.  Returns all lines: the data columns (NULL for
     a malformed line), ``file_name`` and ``raw_line`` (NULL for a good one).
     """
     pin_utc(spark)
@@ -298,7 +302,7 @@ def land_order_items_csv(spark: SparkSession, folder: str, log: DataFrame, layou
     bronze = overwrite_table(layers.bronze(specs.ORDER_ITEMS, lines.where(F.col(RAW_LINE).isNull())),
                              layout, "bronze", specs.ORDER_ITEMS.table)
     malformed = overwrite_table(
-        lines.where(F.col(RAW_LINE).isNotNull()).select("file_name", RAW_LINE, F.current_timestamp().alias("ingested_at")),
+        lines.where(F.col(RAW_LINE).isNotNull()).select("file_name", RAW_LINE, "order_id", F.current_timestamp().alias("ingested_at")),
         layout, "bronze", f"{specs.ORDER_ITEMS.table}_malformed")
     return (spark.table(bronze).select(*schema.fieldNames(), "file_name")
             .unionByName(spark.table(malformed).select("file_name", RAW_LINE), allowMissingColumns=True))

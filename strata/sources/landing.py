@@ -57,16 +57,14 @@ def read_landing_lines(spark: SparkSession, path: str, schema: StructType, *, ro
     """Headered CSV files with malformed lines kept apart: the data columns, ``raw_line`` and lineage.
 
     A line with as many fields as the schema gives its values, and ``raw_line``
-    is NULL.  Any other line is malformed: its values are all NULL and
-    ``raw_line`` is its full text.  Quoted text may hold line breaks, so each
+    is NULL.  Any other line is malformed: ``raw_line`` is its full text, and the
+    data columns hold its fields as far as there are any.  Quoted text may hold line breaks, so each
     file is read by one task.
     """
     fields = StructType([*schema.fields, StructField(RAW_LINE, StringType())])
     lines = spark.read.schema(fields).options(
         **CSV_DIALECT, sep=sep, multiLine=True, columnNameOfCorruptRecord=RAW_LINE, columnPruning=False).csv(path)
-    good = F.col(RAW_LINE).isNull()
-    return lines.select(*[F.when(good, F.col(c)).alias(c) for c in schema.fieldNames()], RAW_LINE,
-                        source_file(root).alias(FILE),
+    return lines.select(*schema.fieldNames(), RAW_LINE, source_file(root).alias(FILE),
                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LANDED))
 
 
@@ -74,11 +72,12 @@ def with_landing_log(landing: DataFrame, log: DataFrame) -> DataFrame:
     """Landed lines whose file and landing time come from a log instead of the file system.
 
     ``log`` has one row per folder of files: ``folder`` (the first part of the
-    lines' relative ``file_name``), ``file_name`` and ``landed_at``.
+    lines' relative ``file_name``), ``file_name`` and, if it was kept, ``landed_at``.
     """
     data = [c for c in landing.columns if c not in (FILE, LANDED)]
+    lineage = [c for c in (FILE, LANDED) if c in log.columns]
     return (landing.select(*data, F.substring_index(FILE, "/", 1).alias("folder"))
-            .join(broadcast_if_small(log), "folder").select(*data, FILE, LANDED))
+            .join(broadcast_if_small(log), "folder").select(*data, *lineage))
 
 
 # A URI scheme and authority, e.g. "file:", "file://" or "s3a://bucket".

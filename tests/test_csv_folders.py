@@ -28,9 +28,9 @@ def test_malformed_lines_keep_their_text(spark, scratch_dir):
     lines = ['a,b,c', '"x","",', '"1","2"', '"two\nlines, \\ here","q ""q""","z"', '"1","2","3","x"', ',,']
     Path(scratch_dir, "f.csv").write_text("\n".join(lines) + "\n")
     found = {tuple(r)[:5] for r in read_landing_lines(spark, scratch_dir, schema, root=scratch_dir).collect()}
-    assert found == {("x", "", None, None, "f.csv"), (None, None, None, '"1","2"', "f.csv"),
+    assert found == {("x", "", None, None, "f.csv"), ("1", "2", None, '"1","2"', "f.csv"),
                      ("two\nlines, \\ here", 'q "q"', "z", None, "f.csv"),
-                     (None, None, None, '"1","2","3","x"', "f.csv"), (None, None, None, None, "f.csv")}
+                     ("1", "2", "3", '"1","2","3","x"', "f.csv"), (None, None, None, None, "f.csv")}
 
 
 def test_one_fractional_volume_or_absurd_discount_stops_no_report(spark):
