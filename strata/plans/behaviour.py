@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import month_start
 from strata.sources.landing import FILE, LANDED
+from strata.sources.lookups import broadcast_if_small
 
 CUSTOMER_DETAILS = ["phone", "country_code", "country", "state"]
 
@@ -70,3 +71,64 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
     lift = (F.col("orders_together").cast("double") * orders
             / (F.col("orders_a").cast("double") * F.col("orders_b")))
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def lines_with_customer_version(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Every order line with its customer's details as they were when the order was placed.
+
+    ``history`` is that of :func:`customer_history`.  Orders older than the first
+    version take it, with ``known_then`` false.  Lines without a time or a known
+    customer keep NULL details.
+    """
+    def utc(name: str) -> Column:
+        return F.col(name).cast("timestamp")
+
+    first = F.col("version") == 1
+    versions = broadcast_if_small(history.select(
+        F.col("customer_id").alias("_customer"), "version", "country", "state", utc("valid_from").alias("_from"),
+        F.when(~first, utc("valid_from")).alias("_since"), utc("valid_to").alias("_until")))
+    at = F.col("transaction_ts")
+    valid = ((F.col("customer_id") == F.col("_customer")) & at.isNotNull()
+             & (F.col("_since").isNull() | (F.col("_since") <= at)) & (F.col("_until").isNull() | (F.col("_until") > at)))
+    return fact.join(versions, valid, "left").select(
+        "transaction_id", "seq_no", "transaction_ts", "customer_id", "net_amount_sgd", "version", "country", "state",
+        (F.col("_from") <= at).alias("known_then"))
+
+
+def customer_activity(fact: DataFrame) -> DataFrame:
+    """Per customer: latest order date, distinct orders and net SGD."""
+    return (fact.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL").groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_date"), F.count_distinct("transaction_id").alias("orders"),
+        F.coalesce(F.sum("net_amount_sgd"), F.lit(0)).cast("bigint").alias("net_sgd")))
+
+
+def rfm_scores(activity: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought.
+
+    A customer's score is one more than the fifths of all customers that do
+    strictly worse.  Only the values at which a score begins are looked for: equal
+    values are counted first, and running counts are taken in ranges of values, so
+    customers are never sorted in one place.
+    """
+    latest, customers = activity.agg(F.max("last_date"), F.count("*")).first()
+    measured = activity.select("customer_id", F.datediff(F.lit(latest), "last_date").alias("days_since"), "orders", "net_sgd")
+    better = {"recency_score": -F.col("days_since").cast("bigint"), "frequency_score": F.col("orders"),
+              "monetary_score": F.col("net_sgd")}
+    values = (measured.select(F.explode(F.create_map(*[x for name, v in better.items() for x in (F.lit(name), v)]))
+                              .alias("score", "value")).groupBy("score", "value").agg(F.count("*").alias("n")))
+    cuts = values.groupBy("score").agg(F.percentile_approx("value", [i / 64 for i in range(1, 64)])).collect()
+    limits = {name: [None] * 4 for name in better}
+    if cuts:
+        of = F.create_map(*[x for name, found in cuts for x in (F.lit(name), F.array(*map(F.lit, found)))])
+        ranged = values.withColumn("range", F.size(F.filter(of[F.col("score")], lambda cut: cut < F.col("value"))))
+        before = Window.rowsBetween(Window.unboundedPreceding, -1)
+        ranges = ranged.groupBy("score", "range").agg(F.sum("n").alias("n")).select(
+            "score", "range", F.coalesce(F.sum("n").over(before.partitionBy("score").orderBy("range")), F.lit(0)).alias("lower"))
+        inside = F.coalesce(F.sum("n").over(before.partitionBy("score", "range").orderBy("value")), F.lit(0))
+        worse = 5 * (F.col("lower") + F.col("inside"))
+        found = (ranged.withColumn("inside", inside).join(broadcast_if_small(ranges), ["score", "range"]).groupBy("score")
+                 .agg(*[F.min(F.when(worse >= fifth * customers, F.col("value"))) for fifth in range(1, 5)]))
+        limits |= {row[0]: list(row[1:]) for row in found.collect()}
+    return measured.select("*", *[
+        sum([F.when(value >= limit, 1).otherwise(0) for limit in limits[name] if limit is not None], F.lit(1)).alias(name)
+        for name, value in better.items()])

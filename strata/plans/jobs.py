@@ -600,6 +600,34 @@ def customer_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return behaviour.customer_history(_retail(spark, landing_dir).landing("customers"))
 
 
+def refunds_above_paid(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order lines for which more money was given back than was paid."""
+    r = _retail(spark, landing_dir)
+    rates = r.landing("fx_rates")
+    return returns.refunds_above_paid(r.gold_fact(), returns.latest_returns(r.landing("order_returns"), rates), rates,
+                                      r.reporting_rate)
+
+
+def monthly_sales_as_reported(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each month's net SGD as it was known at the end of every later month."""
+    r = _retail(spark, landing_dir)
+    versions = layers.order_item_versions(r.landing("order_items"))
+    return reports.monthly_sales_as_reported(layers.gold_fact_order_items(
+        versions, r.landing("fx_rates"), r.reporting_rate, keep=["known_from", "known_until"]))
+
+
+def order_lines_with_customer_version(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every order line with its customer's details at the time of the order."""
+    r = _retail(spark, landing_dir)
+    return behaviour.lines_with_customer_version(r.gold_fact(), behaviour.customer_history(r.landing("customers")))
+
+
+def customer_rfm_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Score customers by recency, frequency and money; their activity is stored as gld_customer_activity."""
+    activity = behaviour.customer_activity(_retail(spark, landing_dir).gold_fact())
+    return behaviour.rfm_scores(_write(spark, landing_dir, activity, "gold", "gld_customer_activity"))
+
+
 def customer_cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
     return behaviour.customer_cohort_retention(_retail(spark, landing_dir).gold_fact())

@@ -215,3 +215,29 @@ def monthly_prices(quotes: DataFrame) -> DataFrame:
             .groupBy("ticker", month_start("day").alias("month"))
             .agg(F.count_distinct("day").alias("trading_days"), F.min("low").alias("low"), F.max("high").alias("high"),
                  F.max(priced)["close"].alias("last_close"), F.sum("volume").alias("volume")))
+
+
+def monthly_sales_as_reported(versions: DataFrame) -> DataFrame:
+    """Each month's lines and net SGD as they were known at the end of every later month.
+
+    ``versions`` are fact rows with the months from and before which they count.
+    Every version adds to the month it lands in and is taken off in the month that
+    replaces it; running sums over those changes give each month's view.
+    """
+    sales = month_start("transaction_date").alias("sales_month")
+    net = F.coalesce("net_amount_sgd", F.lit(0))
+    steps = F.array(F.struct(F.col("known_from").alias("known"), F.lit(1).alias("lines"), net.alias("net")),
+                    F.struct(F.col("known_until").alias("known"), F.lit(-1).alias("lines"), (-net).alias("net")))
+    changes = (versions.select(sales, F.explode(steps).alias("step")).where("step.known IS NOT NULL")
+               .groupBy("sales_month", F.col("step.known").alias("known_month"))
+               .agg(F.sum("step.lines").alias("lines"), F.sum("step.net").alias("change_sgd")))
+    # From here on there is one row for each pair of months at most.
+    last = changes.withColumn("last", F.max("known_month").over(Window.partitionBy(F.lit(0))))
+    grid = last.groupBy("sales_month", "last").agg(F.min("known_month").alias("first")).select(
+        "sales_month", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("known_month"))
+    none = F.lit(0).cast("bigint")
+    shown = (grid.select("sales_month", "known_month", none.alias("lines"), none.alias("change_sgd")).unionByName(changes)
+             .groupBy("sales_month", "known_month").agg(F.sum("lines").alias("lines"), F.sum("change_sgd").alias("change_sgd")))
+    so_far = Window.partitionBy("sales_month").orderBy("known_month")
+    return shown.select("known_month", "sales_month", F.sum("lines").over(so_far).alias("lines"),
+                        F.sum("change_sgd").over(so_far).alias("net_sgd"), "change_sgd")

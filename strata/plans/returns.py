@@ -14,19 +14,25 @@ from strata.sources.landing import FILE, LANDED
 RETURN_DETAILS = ["order_id", "item_seq", "kind", "return_ts", "refund_amount", "refund_currency", "reason"]
 
 
-def current_returns(landing: DataFrame, rates: DataFrame, target_rate: float) -> DataFrame:
-    """The latest landed row of every return, with its line number and refund in the reporting currency.
+def latest_returns(landing: DataFrame, rates: DataFrame) -> DataFrame:
+    """The latest landed row of every return, with its line number, amount and the rate of its currency.
 
-    Ties go to the greatest file name, then to the smallest details, NULLs
-    first.  ``refund`` is NULL when the amount or its currency can't be read.
+    Ties go to the greatest file name, then to the smallest details, NULLs first.
     """
     latest = Window.partitionBy("return_id").orderBy(
         F.col(LANDED).desc_nulls_last(), F.col(FILE).desc_nulls_last(),
         *[F.col(c).asc_nulls_first() for c in RETURN_DETAILS])
     kept = (landing.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
             .withColumns({"seq_no": F.col("item_seq").try_cast("int"), "amount": parse_price("refund_amount")}))
-    priced = lookup_normalized(kept, rates, normalized_code("refund_currency"), "currency", ["inr_rate"])
-    return priced.select("return_id", *RETURN_DETAILS, "seq_no",
+    return lookup_normalized(kept, rates, normalized_code("refund_currency"), "currency", ["inr_rate"])
+
+
+def current_returns(landing: DataFrame, rates: DataFrame, target_rate: float) -> DataFrame:
+    """The latest version of every return with its refund in the reporting currency.
+
+    ``refund`` is NULL when the amount or its currency can't be read.
+    """
+    return latest_returns(landing, rates).select("return_id", *RETURN_DETAILS, "seq_no",
                          converted_amount("amount", "inr_rate", target_rate).alias("refund"))
 
 
@@ -62,6 +68,26 @@ def net_sales_after_returns(fact: DataFrame, returns: DataFrame) -> DataFrame:
             .withColumn("net_after_returns_sgd", F.col("net_sgd") - F.col("refund_sgd")))
 
 
+def refunds_above_paid(fact: DataFrame, returns: DataFrame, rates: DataFrame, target_rate: float,
+                       tolerance: float = 0.005) -> DataFrame:
+    """Order lines for which more was given back than was paid, in the reporting currency without rounding.
+
+    ``returns`` are those of :func:`latest_returns`.  Refunds without an amount or
+    rate count as returns but add nothing; lines that can't be priced are left out.
+    Both sides are summed per line before they meet.
+    """
+    lines = lookup_normalized(fact, rates, normalized_code("unit_price_currency"), "currency", ["inr_rate"])
+    paid = F.col("net_amount") * F.col("inr_rate") / F.lit(target_rate)
+    per_line = (lines.groupBy("transaction_id", "seq_no")
+                .agg(F.sum(paid).alias("paid_sgd"), F.bool_and(paid.isNotNull()).alias("priced")).where("priced"))
+    refund = F.col("amount") * F.col("inr_rate") / F.lit(target_rate)
+    given = returns.groupBy(F.col("order_id").alias("transaction_id"), "seq_no").agg(
+        F.count("*").alias("returns"), F.coalesce(F.sum(refund), F.lit(0.0)).alias("refunded_sgd"))
+    excess = F.col("refunded_sgd") - F.col("paid_sgd")
+    return (per_line.join(given, ["transaction_id", "seq_no"]).where(excess > tolerance)
+            .select("transaction_id", "seq_no", "returns", "paid_sgd", "refunded_sgd", excess.alias("excess_sgd")))
+
+
 def return_candidates(facts: dict[str, DataFrame]) -> DataFrame:
     """Lines of the named facts with a negative net amount or more tax than the gross amount."""
     negative = F.coalesce(F.col("net_amount") < 0, F.lit(False))
