@@ -55,11 +55,17 @@ def key_uniqueness(tables: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
     return out
 
 
-def value_counts(df: DataFrame, column: str, **labels: str) -> DataFrame:
-    """Rows per exact value of ``column`` (NULL a value), tagged with ``labels``."""
+def value_counts(df: DataFrame, columns: Mapping[str, str], **labels: str) -> DataFrame:
+    """Rows per exact value (NULL a value) of several text columns, from one scan.
+
+    ``columns`` maps each column to the ``column_name`` it is reported under;
+    ``labels`` are added to every row.
+    """
     tags = [F.lit(v).alias(k) for k, v in labels.items()]
-    return (df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-            .select(*tags, "value", "rows"))
+    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(column).alias("value"))
+                      for column, name in columns.items()])
+    return (df.select(F.explode(pairs).alias("_pair")).groupBy("_pair").agg(F.count(F.lit(1)).alias("rows"))
+            .select("_pair.column_name", *tags, "_pair.value", "rows"))
 
 
 def approx_profile(df: DataFrame, columns: Sequence[str] | None = None,

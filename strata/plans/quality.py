@@ -87,13 +87,12 @@ DOMAIN_COLUMNS = (("brands", "category_code"), ("products", "material"),
 
 
 def column_domain_report(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Distinct values with row counts of each coded column, bronze and silver."""
-    parts = []
+    """Distinct values with row counts of each coded column, bronze and silver; every table is read once per stage."""
+    columns: dict[str, dict[str, str]] = {}
     for table, column in DOMAIN_COLUMNS:
-        for stage, frames in (("bronze", bronze), ("silver", silver)):
-            parts.append(value_counts(frames[table], column, column_name=f"{table}.{column}",
-                                      stage=stage))
-    return _union(parts)
+        columns.setdefault(table, {})[column] = f"{table}.{column}"
+    return _union([value_counts(frames[table], named, stage=stage)
+                   for stage, frames in (("bronze", bronze), ("silver", silver)) for table, named in columns.items()])
 
 
 def column_null_counts(bronze: Mapping[str, DataFrame]) -> DataFrame:
