@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 #: Results kept per Python worker; a full cache starts anew, and longer words are never kept.
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 128 << 20
 CACHED_PAIRS = 1 << 19
 LONGEST_CACHED = 64
 NORMAL, BYTE = 1, 6
@@ -201,7 +201,8 @@ class PieceCodec:
                 # About 300 bytes for the objects, and up to 4 for each character of the texts.
                 self._cached += 300 + 8 * len(word) + len(found[0])
                 if self._cached > CACHED_BYTES:
-                    self.forget()
+                    self._words.clear()
+                    self._cached = 0
                 self._words[word] = found
         return found
 
