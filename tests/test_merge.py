@@ -145,3 +145,16 @@ def test_replay_over_table_without_broadcast(spark, monkeypatch, mode, seed):
         assert result.applied == applied - 1
         got = sorted(map(tuple, result.table.collect()), key=repr)
         assert got == sorted(map(tuple, expected), key=repr)
+
+
+@pytest.mark.parametrize("mode", ["upsert", "insert_only"])
+def test_a_key_in_a_third_of_all_rows_is_reduced_before_the_shuffle(spark, mode):
+    """Of 3000 batches each brings the hot key once and two keys of its own; the first brings it 40 times."""
+    batches = spark.range(9000).selectExpr(
+        "CAST(id DIV 3 AS INT) AS b", "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('k', id) END AS k", "id AS v")
+    batches = batches.union(batches.where("b = 0 AND k = 'hot'").selectExpr("b", "k", "explode(sequence(1, 39)) AS v"))
+    result = replay(None, batches.repartition(4), ["k"], order=["b"], columns=["k", "v"], mode=mode)
+    found = Counter(map(tuple, result.table.collect()))
+    assert result.conflict is None and sum(found.values()) == 6040
+    hot = {v: n for (k, v), n in found.items() if k == "hot"}
+    assert hot == ({8997: 40} if mode == "upsert" else {v: 1 for v in range(40)})
