@@ -144,13 +144,13 @@ def table_details(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
     ``ANALYZE TABLE`` computes the statistics with one scan per table and keeps them
     in the catalog, where the planner finds them for later joins.  Pointing a table
-    at a new snapshot drops them.  Distinct values are estimates, about 1% off.
+    at a new snapshot drops them.  Distinct values are estimates, about 2% off.
     """
     accuracy = "spark.sql.statistics.ndv.maxError"
     before = spark.conf.get(accuracy)
     found = []
     for name in names:
-        spark.conf.set(accuracy, "0.01")
+        spark.conf.set(accuracy, "0.025")
         try:
             spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
         finally:
