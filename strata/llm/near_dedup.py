@@ -163,6 +163,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
 
 
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """(doc, own): how many shingles of each document of ``sets`` (doc, shingles) no other one of them has.
+
+    Documents without such shingles have no row.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(1)]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in held])
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(np.concatenate(held))], ["doc", "shingle"])
+
+    return (sets.select("doc", "shingles").mapInArrow(work, "doc bigint, shingle int")
+            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc")).where("n = 1")
+            .groupBy("doc").agg(F.count("*").alias("own")))
+
+
 def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
     """Enough similar pairs (a, b) to connect every group of similar texts.
 
@@ -172,6 +188,13 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
     their end before the next round, so a group of near copies drops out of its
     buckets as soon as any chain connects it.  A bucket is finished when its
     remaining members are all connected; no link between groups is lost.
+
+    Buckets that the first round leaves open can hold many texts that resemble
+    each other, but not enough.  From then on, the shingles that only one of the
+    remaining texts has are counted: two texts have at most their other shingles
+    in common.  Pairs that this keeps below the threshold are not compared, and
+    texts with few shingles of their own become centres first, since they are
+    closest to what the group shares.
     """
     buckets = copies.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -181,17 +204,28 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
     links = []
     centres_each = 1
     while True:
-        open_buckets = members.groupBy("bucket").agg(
-            F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
-        members = scratch.save(members.join(open_buckets, "bucket", "left_semi"))
+        members = scratch.save(_open(members))
         if members.isEmpty():
             break
-        # Members that nothing connects yet come first: they are what keeps a bucket open.
-        order = F.struct(F.col("class") != F.col("doc"), F.xxhash64("doc", F.lit(centres_each)), "doc", "class")
+        if centres_each == 1:
+            members = members.withColumns({"size": F.lit(0), "common": F.lit(0)})
+        else:
+            left = sets.join(members.select("doc").distinct(), "doc", "left_semi")
+            size = (F.octet_length("shingles") / 4).cast("int")
+            counts = left.join(own_shingles(left), "doc", "left").select(
+                "doc", size.alias("size"), (size - F.coalesce("own", F.lit(0))).cast("int").alias("common"))
+            # Not even a text that consists of the common shingles alone would be similar enough to the others.
+            members = scratch.save(_open(members.join(counts.where(F.col("common") >= threshold * F.col("size")), "doc")))
+        # Members that nothing connects yet come before others with as many shingles of their own.
+        order = F.struct(F.col("size") - F.col("common"), F.col("class") != F.col("doc"),
+                         F.xxhash64("doc", F.lit(centres_each)), "doc", "class", "size", "common")
         slot = F.pmod(F.xxhash64("doc", F.lit(-centres_each)), F.lit(centres_each))
         centres = scratch.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(order).alias("c")).select(
-            "bucket", F.col("c.doc").alias("centre"), F.col("c.class").alias("side")))
+            "bucket", F.col("c.doc").alias("centre"), F.col("c.class").alias("side"),
+            F.col("c.size").alias("centre_size"), F.col("c.common").alias("centre_common")))
+        most = F.least("common", "centre_common")
         pairs = (members.join(centres, "bucket").where("class <> side")
+                 .where(most >= threshold * (F.col("size") + F.col("centre_size") - most))
                  .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"),
                          F.least("class", "side").alias("low"), F.greatest("class", "side").alias("high")).distinct())
         found = scratch.save(_similar(
@@ -204,3 +238,10 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
                    .join(merged, "class", "left").select("doc", "bucket", F.coalesce("to", "class").alias("class")))
         centres_each *= 8
     return reduce(DataFrame.union, links, members.select(F.col("doc").alias("a"), F.col("doc").alias("b")))
+
+
+def _open(members: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold more than one class."""
+    several = members.groupBy("bucket").agg(
+        F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    return members.join(several, "bucket", "left_semi")
