@@ -45,7 +45,7 @@ SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 def _hashes(buffer: np.ndarray, sizes: tuple[int, ...]) -> dict[int, np.ndarray]:
     """Hash of the ``size`` bytes from each position on, for powers of two, by doubling."""
     found, size, value = {}, 1, buffer.astype(np.uint64) + np.uint64(1)
-    factor = BASE
+    factor = np.array([BASE])
     while True:
         if size in sizes:
             found[size] = value
@@ -120,19 +120,19 @@ def sort_by_keys(*keys: np.ndarray) -> np.ndarray:
     return order
 
 
-def _by_document(docs: np.ndarray, spans: np.ndarray, ask_docs: np.ndarray, asks: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its repeated spans and open questions."""
-    def grouped(owner: np.ndarray, values: np.ndarray) -> dict[int, bytes]:
-        order = np.argsort(owner, kind="stable")
-        owner, values = owner[order], values[order]
-        edges = np.flatnonzero(np.diff(owner, prepend=owner[:1] - 1)) if len(owner) else np.empty(0, np.int64)
-        return {int(owner[a]): values[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(owner)))}
-
-    found, open_ = grouped(docs, spans), grouped(ask_docs, asks)
-    names = list(found.keys() | open_.keys())
+def _found(docs: np.ndarray, spans: np.ndarray, ask_docs: np.ndarray, asks: np.ndarray) -> pa.RecordBatch:
+    """One row for each repeated span and each open question, with the two ends packed into one number."""
     return pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.int64()), pa.array([found.get(i) for i in names], pa.binary()),
-         pa.array([open_.get(i) for i in names], pa.binary())], ["doc_id", "spans", "asks"])
+        [pa.array(np.concatenate([docs, ask_docs])), pa.array(np.concatenate([spans, asks]).view("<i8")),
+         pa.array(np.arange(len(docs) + len(asks)) >= len(docs))], ["doc_id", "span", "ask"])
+
+
+def _joined(docs: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in the order of documents and places, with those that touch made one."""
+    if not len(docs):
+        return docs, spans
+    new = np.flatnonzero(np.insert((docs[1:] != docs[:-1]) | (spans["start"][1:] > spans["end"][:-1]), 0, True))
+    return docs[new], _spans(spans["start"][new], spans["end"][np.append(new[1:], len(docs)) - 1])
 
 
 def _dealt(owner: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
@@ -207,7 +207,7 @@ def _splitters(docs: DataFrame) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans) with the parts of a document that stand earlier too; a document can have several rows."""
+    """(doc_id, span) with the parts of documents that stand earlier too; spans of a document can overlap."""
     scratch = Scratch(docs.sparkSession, "suffixes")
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     splitters = _splitters(docs)
@@ -232,9 +232,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 sent, asked = kept[np.sort(first_of)], suffixes[kept[count[group] > 1]]
                 local = suffixes[again]
                 yield _both(_dealt(np.searchsorted(splitters, _first_bytes(buffer, place[sent]), side="right"), suffixes[sent]),
-                            _by_document(local["doc"], _covered(local), asked["doc"], _windows(asked)))
+                            _found(*_joined(local["doc"], _covered(local)), *_joined(asked["doc"], _windows(asked))))
 
-    gathered = scratch.save(docs.mapInArrow(gather, "owner int, rows binary, doc_id bigint, spans binary, asks binary"))
+    gathered = scratch.save(docs.mapInArrow(gather, "owner int, rows binary, doc_id bigint, span bigint, ask boolean"))
 
     def compare(table: pa.Table) -> pa.Table:
         rows = _gathered(table, SUFFIX)
@@ -244,24 +244,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         group = np.cumsum(new_lead) - 1
         several = np.bincount(group, weights=new)[group] > 1
         again, asked = rows[~new], rows[new & several]
-        return pa.Table.from_batches([_by_document(again["doc"], _covered(again), asked["doc"], _windows(asked))])
+        return pa.Table.from_batches([_found(again["doc"], _covered(again), asked["doc"], _windows(asked))])
 
     compared = scratch.save(gathered.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
-        compare, "doc_id bigint, spans binary, asks binary"))
-    asks = (gathered.select("doc_id", "asks").union(compared.select("doc_id", "asks")).where("asks IS NOT NULL")
-            .groupBy("doc_id").agg(F.collect_list("asks").alias("asks")))
+        compare, "doc_id bigint, span bigint, ask boolean"))
+    asks = (gathered.select(compared.columns).union(compared).where("ask")
+            .groupBy("doc_id").agg(F.collect_list("span").alias("asks")))
     held = scratch.save(single_windows(docs.join(asks, "doc_id"), PARTS_EACH * (len(splitters) + 1)))
     at_ends = held.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
-        _held_earlier, "doc_id bigint, spans binary")
-    found = [table.where("spans IS NOT NULL").select("doc_id", "spans") for table in (gathered, compared, held)]
-    return reduce(DataFrame.union, found, scratch.save(at_ends))
+        _held_earlier, "doc_id bigint, span bigint, ask boolean")
+    found = [table.where("NOT ask").select("doc_id", "span") for table in (gathered, compared, held, at_ends)]
+    return reduce(DataFrame.union, found)
 
 
 def single_windows(docs: DataFrame, parts: int) -> DataFrame:
     """The windows that ``docs`` (doc_id, text, asks) ask for, dealt to parts by their hash.
 
     Rows have either ``owner`` (the part) and ``rows`` (the earliest of equal
-    windows in a slice of the documents), or ``doc_id`` and the ``spans`` of the
+    windows in a slice of the documents), or ``doc_id`` and a ``span`` of the
     other ones.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +269,7 @@ def single_windows(docs: DataFrame, parts: int) -> DataFrame:
             for part in slices(batch, 1):
                 part = part.take(pc.sort_indices(part.column(0)))
                 ids, buffer, bounds = _buffer(part)
-                asks = [np.frombuffer(b"".join(x), SPAN) for x in part.column(2).to_pylist()]
+                asks = [x.values.to_numpy().view(SPAN) for x in part.column(2)]
                 shift = np.repeat(bounds[:-1], [len(x) for x in asks])
                 asks = np.concatenate(asks)
                 size = len(buffer) + 1
@@ -284,7 +284,7 @@ def single_windows(docs: DataFrame, parts: int) -> DataFrame:
                 again[first] = False
                 yield _both(_dealt((value[first] % np.uint64(parts)).astype(np.int32), held[first]), _repeats(held[again]))
 
-    return docs.select("doc_id", "text", "asks").mapInArrow(work, "owner int, rows binary, doc_id bigint, spans binary")
+    return docs.select("doc_id", "text", "asks").mapInArrow(work, "owner int, rows binary, doc_id bigint, span bigint, ask boolean")
 
 
 def _held_earlier(table: pa.Table) -> pa.Table:
@@ -299,9 +299,8 @@ def _repeats(held: np.ndarray) -> pa.RecordBatch:
     """Spans that the windows cover, by document; windows are in order, and neighbours share a span."""
     new = np.flatnonzero((np.diff(held["start"], prepend=-2) != 1) | (np.diff(held["doc"], prepend=held["doc"][:1]) != 0))
     last = np.append(new[1:], len(held))[:len(new)] - 1
-    none = held[:0]
-    return _by_document(held["doc"][new], _spans(held["start"][new], held["start"][last] + WINDOW),
-                        none["doc"], none).select(["doc_id", "spans"])
+    none = np.empty(0, np.int64)
+    return _found(held["doc"][new], _spans(held["start"][new], held["start"][last] + WINDOW), none, np.empty(0, SPAN))
 
 
 def drop_repeated(docs: DataFrame) -> DataFrame:
@@ -314,22 +313,23 @@ def drop_repeated(docs: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1):
-                rows = [_kept(text, spans) for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                rows = [_kept(text, spans.values) for text, spans in zip(part.column(1).to_pylist(), part.column(2))]
                 size, removed, spans, kept, sha = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(size), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary()),
                      pa.array(sha)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(spans, "doc_id", "left").mapInArrow(
         work, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string")
 
 
-def _kept(text: str | None, spans: list[bytes] | None) -> tuple[int, int, int, bytes, str]:
+def _kept(text: str | None, spans: pa.Array | None) -> tuple[int, int, int, bytes, str]:
     data = (text or "").encode("utf-8")
-    if not spans:
+    if spans is None:
         return len(data), 0, 0, data, hashlib.sha256(data).hexdigest()
-    found = np.sort(np.frombuffer(b"".join(spans), SPAN), order="start")
+    found = spans.to_numpy().view(SPAN)
+    found = found[np.argsort(found["start"])]
     reach = np.maximum.accumulate(found["end"])
     new = np.flatnonzero(np.insert(found["start"][1:] > reach[:-1], 0, True))
     starts, ends = found["start"][new].tolist(), reach[np.append(new[1:], len(found)) - 1].tolist()

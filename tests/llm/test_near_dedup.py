@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from strata.llm.components import connected
-from strata.llm.near_dedup import near_duplicates, signatures
+from strata.llm.near_dedup import near_duplicates, own_shingles, signatures
 from strata.llm.shared import Scratch
 from strata.llm.wordhash import mix
 
@@ -87,3 +87,27 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     found = {r["node"]: r["component"] for r in connected(
         spark.createDataFrame(edges, "a long, b long"), Scratch(spark, "graph")).collect()}
     assert found == {i: 100 for i in range(100, 141)} | {i: 400 for i in [*range(400, 450), 500]} | {1: 1, 2: 1}
+
+
+def test_many_edits_of_one_text(spark):
+    """One text with more and more of its words replaced: half the edits have no partner, but share bands."""
+    draw = np.random.default_rng(9)
+    source = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(300):
+        words = list(source)
+        for at in draw.choice(150, i % 12, replace=False):
+            words[at] = f"new{draw.integers(40) if i % 2 else i * 1000 + at}"
+        texts[i] = " ".join(words)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    wanted = classes(texts)
+    assert found == wanted
+    assert 50 < len(set(wanted.values())) < 250
+
+
+def test_own_shingles_are_those_of_one_text(spark):
+    sets = {1: [1, 2, 3], 2: [3, 4], 3: [], 4: [3, 2]}
+    rows = [(doc, bytearray(np.array(s, np.int32).tobytes())) for doc, s in sets.items()]
+    found = own_shingles(spark.createDataFrame(rows, "doc long, shingles binary")).collect()
+    assert {r["doc"]: r["own"] for r in found} == {1: 1, 2: 1}

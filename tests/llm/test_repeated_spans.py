@@ -70,9 +70,9 @@ def test_windows_of_a_common_passage_are_dealt_evenly(spark):
     draw = random.Random(3)
     common = "".join(draw.choices("abcdefgh ", k=150))
     rows = {i: "".join(draw.choices("ijklmn ", k=120)) + common + "".join(draw.choices("ijklmn ", k=120)) for i in range(400)}
-    asks = np.array([(30, 121), (170, 261)], SPAN).tobytes()
-    docs = spark.createDataFrame([(i, text, [bytearray(asks)]) for i, text in rows.items()],
-                                 "doc_id long, text string, asks array<binary>")
+    asks = np.array([(30, 121), (170, 261)], SPAN).view("<i8").tolist()
+    docs = spark.createDataFrame([(i, text, asks) for i, text in rows.items()],
+                                 "doc_id long, text string, asks array<long>")
     sizes = [r["n"] for r in single_windows(docs, 16).where("owner IS NOT NULL").groupBy("owner").agg(
         F.sum(F.octet_length("rows")).alias("n")).collect()]
     assert len(sizes) == 16 and max(sizes) < 1.3 * min(sizes)
