@@ -231,9 +231,19 @@ def _runs(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(weights, first), np.diff(np.append(first, len(values))))
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, the first bytes of all before the second ones, which compresses better."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def _count(table: pa.Table) -> pa.Table:
     """How often each chunk's keys, and their neighbours with any word, occur in all chunks."""
-    keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")]
+    keys = [_unpacked(x) for x in table.column("keys")]
     edges = np.cumsum([len(x) for x in keys])[:-1]
     keys = np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
@@ -260,7 +270,7 @@ def sightings(words: DataFrame, parts: int) -> DataFrame:
                 used, first = np.unique(part, return_index=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int32)),
-                     pa.array([x.tobytes() for x in np.split(keys, first[1:])][:len(used)], pa.binary()),
+                     pa.array([_packed(x) for x in np.split(keys, first[1:])][:len(used)], pa.binary()),
                      pa.array([x.tobytes() for x in np.split(n.astype(np.uint32), first[1:])][:len(used)], pa.binary())],
                     ["chunk", "part", "keys", "n"])
 
