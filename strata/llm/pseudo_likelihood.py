@@ -40,7 +40,7 @@ OFFSETS = (-2, -1, 1, 2)
 EDGE = CLASSES
 BATCH = 1024
 #: Words whose surroundings one task counts, roughly.
-PART_WORDS = 4 << 20
+PART_WORDS = 2 << 20
 #: How many sightings of the same four neighbours the network's opinion is worth.
 PRIOR = 1.0
 
