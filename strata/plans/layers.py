@@ -23,6 +23,7 @@ from strata.operators.dedupe import keep_first
 from strata.operators.enrich import MATCHED, enrich, lookup_normalized
 from strata.plans import specs
 from strata.plans.specs import Entity
+from strata.session import bound_scan_tasks
 from strata.sources.landing import FILE, LANDED, with_lineage
 from strata.sources.lookups import broadcast_if_small, single_value
 
@@ -141,8 +142,10 @@ def order_item_survivors(bronze_items: DataFrame, landing_times: DataFrame | Non
     the smallest remaining raw values (NULLs first).  Rows that carry
     ``landed_at`` are ranked by it; for a stored table without it,
     ``landing_times`` gives each file's.  Spark cuts each key to its first row
-    in every task before the shuffle, so hot keys stay cheap.
+    in every task before the shuffle, so hot keys stay cheap; tasks are kept small
+    enough to sort their lines in memory.
     """
+    bound_scan_tasks(bronze_items.sparkSession)
     columns = bronze_items.columns
     if LANDED not in columns:
         bronze_items = bronze_items.join(landing_times.select(
@@ -186,6 +189,7 @@ def order_item_versions(landing: DataFrame) -> DataFrame:
     Repaired like :func:`silver_order_items`, with the months from which
     (``known_from``) and before which (``known_until``, NULL for the newest) it counts.
     """
+    bound_scan_tasks(landing.sparkSession)
     month = F.trunc(F.col(LANDED).cast("date"), "month")
     rest = [F.col(c).asc_nulls_first() for c in specs.ORDER_ITEMS.columns if c not in ORDER_ITEM_KEY]
     latest = Window.partitionBy(*ORDER_ITEM_KEY, "known_from").orderBy(
