@@ -287,15 +287,18 @@ VIEW_CUSTOMER_COLUMNS = ["country", "state"]
 
 
 def transactions_denorm_sql(fact: str, dates: str, products: str, customers: str) -> str:
-    """The reporting view over the named gold tables, as SQL to store."""
+    """The reporting view over the named gold tables, as SQL to store.
+
+    The joins are ordered as in :func:`transactions_denorm`.
+    """
     attributes = [f"{table}.{column}" for table, columns in (
         ("dates", VIEW_DATE_COLUMNS), ("products", VIEW_PRODUCT_COLUMNS), ("customers", VIEW_CUSTOMER_COLUMNS))
         for column in columns]
     measures = [f"fact.{column}" for column in FACT_COLUMNS]
     return (f"SELECT {', '.join(measures + attributes)}, hour(fact.transaction_ts) AS hour_of_day "
-            f"FROM {fact} AS fact INNER JOIN {dates} AS dates USING (date_id) "
+            f"FROM {fact} AS fact INNER JOIN {customers} AS customers USING (customer_id) "
             f"INNER JOIN {products} AS products USING (product_id) "
-            f"INNER JOIN {customers} AS customers USING (customer_id)")
+            f"INNER JOIN {dates} AS dates USING (date_id)")
 
 
 def transactions_denorm(fact: DataFrame, dates: DataFrame, products: DataFrame,
@@ -306,13 +309,14 @@ def transactions_denorm(fact: DataFrame, dates: DataFrame, products: DataFrame,
     dimension keys multiply rows.  Each dimension is broadcast only when its
     size is provably bounded; a larger one meets the fact in a shuffle join,
     where adaptive execution splits the partitions of hot keys (a guest
-    account, a best-selling product).
+    account, a best-selling product).  Customers add the fewest columns and dates
+    are never shuffled, so this order of joins moves the narrowest rows.
     """
     d = broadcast_if_small(dates.select("date_id", *VIEW_DATE_COLUMNS))
     p = broadcast_if_small(products.select("product_id", *VIEW_PRODUCT_COLUMNS))
     c = broadcast_if_small(customers.select("customer_id", *VIEW_CUSTOMER_COLUMNS))
-    joined = (fact.join(d, "date_id", "inner").join(p, "product_id", "inner")
-              .join(c, "customer_id", "inner"))
+    joined = (fact.join(c, "customer_id", "inner").join(p, "product_id", "inner")
+              .join(d, "date_id", "inner"))
     return joined.select(*FACT_COLUMNS, *VIEW_DATE_COLUMNS, *VIEW_PRODUCT_COLUMNS,
                          *VIEW_CUSTOMER_COLUMNS,
                          F.hour("transaction_ts").alias("hour_of_day"))

@@ -26,3 +26,9 @@ def test_ranked_lines_are_scanned_in_small_parts(spark, scratch_dir):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 2
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_the_view_joins_the_narrowest_dimension_first():
+    """Repeated products multiply lines, and customers add two columns: lines meet customers while few and narrow."""
+    query = layers.transactions_denorm_sql("f", "d", "p", "c")
+    assert query.index("JOIN c AS") < query.index("JOIN p AS") < query.index("JOIN d AS")
