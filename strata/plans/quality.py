@@ -106,14 +106,19 @@ def table_shape_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_key_report(bronze_items: DataFrame) -> DataFrame:
-    """Raw order-item keys held by more than one row, with payload and file spread."""
+    """Raw order-item keys held by more than one row, with payload and file spread.
+
+    Keys are counted first, so only the rows of repeated keys are compared in full.
+    """
     payload = [c for c in specs.ORDER_ITEMS.columns if c not in ORDER_ITEM_KEY]
+    repeated = (bronze_items.groupBy(*[F.col(c).alias(f"_{c}") for c in ORDER_ITEM_KEY])
+                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ORDER_ITEM_KEY]
     # NULL-safe payload identity: a struct compares NULL fields as equal.
-    grouped = bronze_items.groupBy(*ORDER_ITEM_KEY).agg(
+    return bronze_items.join(repeated, same_key, "left_semi").groupBy(*ORDER_ITEM_KEY).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct(F.struct(*[F.col(c) for c in payload])).alias("distinct_payloads"),
         F.count_distinct("file_name").alias("files"))
-    return grouped.where(F.col("occurrences") > 1)
 
 
 def fact_reconciliation(bronze_items: DataFrame, silver_items: DataFrame, fact: DataFrame,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import layers, specs
+from strata.plans import layers, quality, specs
 
 
 def landed_items(spark, rows):
@@ -32,3 +32,13 @@ def test_the_view_joins_the_narrowest_dimension_first():
     """Repeated products multiply lines, and customers add two columns: lines meet customers while few and narrow."""
     query = layers.transactions_denorm_sql("f", "d", "p", "c")
     assert query.index("JOIN c AS") < query.index("JOIN p AS") < query.index("JOIN d AS")
+
+
+def test_only_rows_of_repeated_keys_are_compared_in_full(spark):
+    rows = [("a", "1", "2", "f", "2025-01-01"), ("a", "1", "3", "g", "2025-01-02"), ("a", "2", "2", "f", "2025-01-01"),
+            (None, "1", None, "f", "2025-01-01"), (None, "1", None, "f", "2025-01-01"), (None, None, "1", "f", "2025-01-01")]
+    report = quality.duplicate_key_report(landed_items(spark, rows))
+    assert {tuple(r) for r in report.collect()} == {("a", "1", 2, 2, 2), (None, "1", 2, 1, 1)}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    # Distinct counts copy their rows (Expand); the semi join below has dropped single keys by then.
+    assert plan.index("Expand") < plan.index("LeftSemi")
