@@ -580,9 +580,12 @@ def monthly_channel_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def net_sales_after_returns(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Monthly net SGD after refunds; returns without an order line go to gld_returns_without_line."""
+    """Monthly net SGD after refunds; returns without an order line go to gld_returns_without_line.
+
+    Refreshes the gold fact, which is read three times.
+    """
     r = _retail(spark, landing_dir)
-    fact = r.gold_fact()
+    fact = gold_fact_order_items(spark, landing_dir)
     current = returns.current_returns(r.landing("order_returns"), r.landing("fx_rates"), r.reporting_rate)
     _write(spark, landing_dir, returns.returns_without_line(fact, current), "gold", "gld_returns_without_line")
     return returns.net_sales_after_returns(fact, current)
