@@ -255,22 +255,24 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], amoun
 
     NULL equals NULL, in keys and values.  ``change`` is ``added``, ``removed`` or
     ``changed``; ``rows_*`` and ``amount_*`` are each state's rows and their sum of
-    ``amount`` (NULL without one).  Equal rows are counted in every task before
-    they are shuffled.
+    ``amount`` (NULL without one).  Each key's rows are compared by the sums of two
+    64-bit hashes over all columns, so only keys and numbers are shuffled.
     """
     columns = after.columns
-    count = F.lit(1).cast("bigint")
-    both = (before.select(columns).withColumns({"_before": count, "_after": F.lit(0).cast("bigint")})
-            .unionByName(after.select(columns).withColumns({"_before": F.lit(0).cast("bigint"), "_after": count})))
-    rows = both.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
-
-    def total(side: str) -> Column:
-        return F.sum(F.when(F.col(side) > 0, F.col(amount) * F.col(side)))
-
-    found = rows.groupBy(*keys).agg(
-        F.sum("_before").alias("rows_before"), F.sum("_after").alias("rows_after"),
-        total("_before").alias("amount_before"), total("_after").alias("amount_after"),
-        F.bool_or(F.col("_before") != F.col("_after")).alias("_differs")).where("_differs")
+    # A hash skips NULLs, so it also takes where they stand.
+    values = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") for seed in (1, 2)}
+
+    def side(df: DataFrame, old: bool) -> DataFrame:
+        return df.select(*keys, F.col(amount).alias("_amount"), F.lit(old).alias("_old"),
+                         *[(h if old else -h).alias(name) for name, h in hashes.items()])
+
+    found = side(before, True).unionByName(side(after, False)).groupBy(*keys).agg(
+        F.count_if("_old").alias("rows_before"), F.count_if(~F.col("_old")).alias("rows_after"),
+        F.sum(F.when(F.col("_old"), F.col("_amount"))).alias("amount_before"),
+        F.sum(F.when(~F.col("_old"), F.col("_amount"))).alias("amount_after"),
+        *[F.sum(name).alias(name) for name in hashes])
+    found = found.where((F.col("rows_before") != F.col("rows_after")) | (F.col("_hash_1") != 0) | (F.col("_hash_2") != 0))
     change = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
               .otherwise("changed"))
     return found.select(*keys, change.alias("change"), "rows_before", "rows_after", "amount_before", "amount_after")

@@ -43,3 +43,15 @@ def test_details_follow_a_refresh(spark, scratch_dir):
     assert [tuple(details[c])[2:8] for c in ("id", "line", "color", "amount")] == [
         ("string", 3, 0, 3, None, None), ("int", 3, 1, 2, 1.0, 2.0), ("string", 3, 3, 0, None, None),
         ("bigint", 3, 1, 2, -3.0, 5.0)]
+
+
+def test_states_are_compared_without_shuffling_whole_rows(spark):
+    schema = "id string, color string, size string, amount bigint"
+    # Made-up rows: a value that moved to the next column, and rows in another order.
+    before = spark.createDataFrame([("a", None, "x", 1), ("b", "p", "q", 2), ("b", "q", "p", 2)], schema)
+    after = spark.createDataFrame([("a", "x", None, 1), ("b", "q", "p", 2), ("b", "p", "q", 2)], schema)
+    changes = changed_keys(before, after, ["id"], "amount")
+    assert [tuple(r) for r in changes.collect()] == [("a", "changed", 1, 1, 1, 1)]
+    exchanges = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines()
+                 if "Exchange hashpartitioning" in line]
+    assert exchanges and all("color" not in line for line in exchanges)
