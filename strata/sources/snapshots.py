@@ -117,7 +117,7 @@ class SnapshotTable:
         head = self.head()
         version = 1 if head is None else head.version + 1
         path = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)

@@ -55,3 +55,9 @@ def test_states_are_compared_without_shuffling_whole_rows(spark):
     exchanges = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines()
                  if "Exchange hashpartitioning" in line]
     assert exchanges and all("color" not in line for line in exchanges)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
+    layout = Layout(root=scratch_dir, prefix="zst_")
+    name = overwrite_table(spark.range(5).toDF("id"), layout, "gold", "z")
+    assert all(path.endswith(".zstd.parquet") for path in spark.table(name).inputFiles())
