@@ -163,9 +163,10 @@ def order_items_to_gold(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landing to bronze, silver and gold order-item tables, then a row-count check."""
     r = _retail(spark, landing_dir)
     layout = warehouse_for(spark, landing_dir)
-    landing = r.landing("order_items")
+    # Stored, the log of landed files is known to be small, so no line is shuffled to meet it.
+    log = overwrite_table(r.landing_times("order_items"), layout, "bronze", "brz_order_items_landing_log")
     brz = overwrite_table(r.bronze("order_items"), layout, "bronze", "brz_order_items")
-    slv = overwrite_table(layers.silver_order_items(spark.table(brz), file_landing_times(landing)),
+    slv = overwrite_table(layers.silver_order_items(spark.table(brz), spark.table(log)),
                           layout, "silver", "slv_order_items")
     gld = overwrite_table(layers.gold_fact_order_items(spark.table(slv), r.landing("fx_rates"),
                                                        r.reporting_rate),

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import layers, quality, specs
+from strata.plans import jobs, layers, quality, specs
+from strata.plans.retail import warehouse_for
 
 
 def landed_items(spark, rows):
@@ -42,3 +43,13 @@ def test_only_rows_of_repeated_keys_are_compared_in_full(spark):
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     # Distinct counts copy their rows (Expand); the semi join below has dropped single keys by then.
     assert plan.index("Expand") < plan.index("LeftSemi")
+
+
+def test_the_log_of_landed_files_is_stored_before_it_meets_the_lines(spark, scratch_dir):
+    rows = [("a", "1", "2", "f", "2025-01-01"), ("a", "1", "3", "g", "2025-01-02"), ("b", "1", "2", "f", "2025-01-01")]
+    landed_items(spark, rows).write.parquet(f"{scratch_dir}/order_items.parquet")
+    spark.createDataFrame([("SGD", 60.0)], "currency string, inr_rate double").write.parquet(f"{scratch_dir}/fx_rates.parquet")
+    gold = jobs.order_items_to_gold(spark, scratch_dir)
+    assert {tuple(r) for r in gold.select("transaction_id", "quantity").collect()} == {("a", 3), ("b", 2)}
+    log = spark.table(warehouse_for(spark, scratch_dir).name("bronze", "brz_order_items_landing_log"))
+    assert {(r["file_name"], str(r["landed_at"])[:10]) for r in log.collect()} == {("f", "2025-01-01"), ("g", "2025-01-02")}
