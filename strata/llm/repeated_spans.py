@@ -248,15 +248,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     compared = scratch.save(gathered.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
         compare, "doc_id bigint, span bigint, ask boolean"))
-    asks = (gathered.select(compared.columns).union(compared).where("ask")
-            .groupBy("doc_id").agg(F.collect_list("span").alias("asks")))
+    within = _results(scratch, gathered)
+    asks = within.union(compared).where("ask").groupBy("doc_id").agg(F.collect_list("span").alias("asks"))
     held = scratch.save(single_windows(docs.join(asks, "doc_id"), PARTS_EACH * (len(splitters) + 1)))
-    at_ends = held.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
-        _held_earlier, "doc_id bigint, span bigint, ask boolean")
-    found = [table.where("NOT ask").select("doc_id", "span") for table in (gathered, compared, held, at_ends)]
+    at_ends = scratch.save(held.where("owner IS NOT NULL").select("owner", "rows").groupBy("owner").applyInArrow(
+        _held_earlier, "doc_id bigint, span bigint, ask boolean"))
+    found = [table.where("NOT ask").select("doc_id", "span")
+             for table in (within, compared, _results(scratch, held), at_ends)]
     return reduce(DataFrame.union, found)
 
 
+def _results(scratch: Scratch, mixed: DataFrame) -> DataFrame:
+    """Keep the rows by document of a table whose rows for other tasks were read, and free its disk space."""
+    kept = scratch.save(mixed.where("owner IS NULL").select("doc_id", "span", "ask"))
+    scratch.drop(mixed)
+    return kept
+
+
 def single_windows(docs: DataFrame, parts: int) -> DataFrame:
     """The windows that ``docs`` (doc_id, text, asks) ask for, dealt to parts by their hash.
 

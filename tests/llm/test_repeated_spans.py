@@ -1,12 +1,14 @@
 """Removal of repeated strings against a set of all earlier strings."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.repeated_spans import SPAN, WINDOW, drop_repeated, single_windows
+from strata.llm.repeated_spans import SPAN, WINDOW, drop_repeated, repeated_spans, single_windows
+from strata.session import checkpoint_root
 
 
 def expected(texts):
@@ -77,3 +79,12 @@ def test_windows_of_a_common_passage_are_dealt_evenly(spark):
         F.sum(F.octet_length("rows")).alias("n")).collect()]
     assert len(sizes) == 16 and max(sizes) < 1.3 * min(sizes)
     assert found(spark.createDataFrame(list(rows.items()), "doc_id long, text string")) == expected(rows)
+
+
+def test_suffixes_and_windows_leave_the_disk_once_compared(spark, made_up):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("suffixes-*"))
+    repeated_spans(made_up[1]).collect()
+    [folder] = set(root.glob("suffixes-*")) - before
+    kept = [set(spark.read.parquet(str(table)).columns) for table in folder.iterdir()]
+    assert kept and all(columns == {"doc_id", "span", "ask"} for columns in kept)
