@@ -5,9 +5,11 @@ from pathlib import Path
 
 from pyspark.sql import types as T
 
+from strata.plans import jobs, specs
 from strata.plans.reports import discount_depth_distribution, monthly_prices
 from strata.sources.inference import read_csv_inferred
 from strata.sources.landing import read_landing_lines
+from strata.sources.tables import Layout
 
 
 def test_values_follow_their_files_headers(spark, scratch_dir):
@@ -40,3 +42,26 @@ def test_one_fractional_volume_or_absurd_discount_stops_no_report(spark):
     fact = spark.createDataFrame([(99999999999.0, 1, 2.0), (15.0, 1, 2.0), (1e30, 1, 2.0)],
                                  "discount_percent double, discount_amount long, gross_amount double")
     assert {(r["band"], r["lines"]) for r in discount_depth_distribution(fact).collect()} == {(None, 2), (10, 1)}
+
+
+def test_lines_are_not_shuffled_to_meet_their_landing_log(spark, scratch_dir, monkeypatch):
+    names = specs.ORDER_ITEMS.schema.fieldNames()
+    folder = Path(scratch_dir, "files", "landing=a")
+    folder.mkdir(parents=True)
+    Path(folder, "1.csv").write_text("\n".join([",".join(names), ",".join(names), "cut,short"]) + "\n")
+    # Ten million rows before they are counted as distinct, so its size is not known beforehand.
+    log = spark.range(10_000_000).selectExpr(
+        "'landing=a' AS folder", "'first.csv' AS file_name", "TIMESTAMP_NTZ '2024-01-02 00:00:00' AS landed_at").distinct()
+    plans = []
+    store = jobs.overwrite_table
+
+    def noted(df, layout, layer, table, **options):
+        plans.append((table, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, layout, layer, table, **options)
+
+    monkeypatch.setattr(jobs, "overwrite_table", noted)
+    landed = jobs.land_order_items_csv(spark, f"{scratch_dir}/files", log, Layout(root=scratch_dir, prefix="log_"))
+    assert {(r["order_id"], r["file_name"], r["raw_line"]) for r in landed.collect()} == {
+        ("order_id", "first.csv", None), (None, "first.csv", "cut,short")}
+    lines = [plan for table, plan in plans if not table.endswith("_log")]
+    assert len(lines) == 2 and all("BroadcastHashJoin" in p and "hashpartitioning" not in p for p in lines)
