@@ -15,13 +15,17 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+#: The most that one task reads of a table whose lines it sorts.
+SCAN_BYTES = 16 << 20
+
+
 def bound_scan_tasks(spark: SparkSession) -> None:
     """Let no task read more than 16 MB of a table, for plans that sort what they scan.
 
     Such a task holds its lines uncompressed, at ten to twenty times their size in
     the table; with Spark's default of 128 MB it would spill them to disk.
     """
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(SCAN_BYTES))
 
 
 def warehouse_root(spark: SparkSession) -> str:

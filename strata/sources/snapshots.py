@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import SCAN_BYTES
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("data_path", T.StringType(), False),
@@ -117,7 +119,8 @@ class SnapshotTable:
         head = self.head()
         version = 1 if head is None else head.version + 1
         path = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists").option("compression", "zstd")
+        # A row group is read by one task, so large ones would undo the bound on what a task scans.
+        writer = df.write.mode("errorifexists").options(**{"compression": "zstd", "parquet.block.size": SCAN_BYTES // 2})
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)

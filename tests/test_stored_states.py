@@ -1,8 +1,13 @@
 """Concurrent refreshes, changes between stored states, and table details."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from strata.operators.merge import changed_keys
+from strata.session import SCAN_BYTES
 from strata.sources.snapshots import SnapshotTable
 from strata.sources.tables import Layout, overwrite_table, table_details
 
@@ -61,3 +66,12 @@ def test_stored_tables_are_compressed_with_zstd(spark, scratch_dir):
     layout = Layout(root=scratch_dir, prefix="zst_")
     name = overwrite_table(spark.range(5).toDF("id"), layout, "gold", "z")
     assert all(path.endswith(".zstd.parquet") for path in spark.table(name).inputFiles())
+
+
+def test_large_files_can_be_read_by_several_tasks(spark, scratch_dir):
+    layout = Layout(root=scratch_dir, prefix="grp_")
+    overwrite_table(spark.range(0, 4_000_000, 1, 1).select(F.rand(1).alias("x")), layout, "gold", "g")
+    [file] = Path(layout.location("gold", "g")).glob("v*/*.parquet")
+    footer = pq.ParquetFile(file).metadata
+    sizes = [footer.row_group(i).total_byte_size for i in range(footer.num_row_groups)]
+    assert sum(sizes) > SCAN_BYTES and max(sizes) <= SCAN_BYTES
