@@ -68,37 +68,59 @@ class Network:
         return np.concatenate([self.embed.ravel(), self.out.ravel()])
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        state = self.embed[0, around[0]]
+        """Activations of every word, and a last column of ones for the bias."""
+        state = self.embed[0].take(around[0], axis=0)
         for side in range(1, len(OFFSETS)):
-            state += self.embed[side, around[side]]
-        return np.tanh(state)
+            state += self.embed[side].take(around[side], axis=0)
+        # tanh(x) = 1 - 2 / (exp(2x) + 1), which numpy finds faster; beyond 20 it is 1.
+        state += state
+        np.exp(np.minimum(state, 40, out=state), out=state)
+        state += 1
+        np.divide(-2, state, out=state)
+        state += 1
+        return np.hstack([state, np.ones((len(state), 1), np.float32)])
 
     def scores(self, state: np.ndarray) -> np.ndarray:
-        """Scores of all classes, the greatest of each word being 0."""
-        found = state @ self.out[:-1] + self.out[-1]
-        return found - found.max(axis=1, keepdims=True)
+        """Scores of all classes, one row for each class, none so great that its exponential overflows."""
+        found = self.out.T @ state.T
+        # Activations are at most 1, so no score exceeds the sum of its weights.
+        if np.abs(self.out).sum(axis=0).max() > 40:
+            found -= found.max(axis=0)
+        return found
 
     def log_probability(self, around: np.ndarray, target: np.ndarray) -> np.ndarray:
         scores = self.scores(self.hidden(around))
-        return scores[np.arange(len(target)), target] - np.log(np.exp(scores).sum(axis=1))
+        chosen = scores[target, np.arange(len(target))]
+        return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 
     def train(self, around: np.ndarray, target: np.ndarray, squares: "Network", rate: float = 0.1) -> None:
         """One step of Adagrad on a batch of masked words."""
         state = self.hidden(around)
-        error = np.exp(self.scores(state))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(target)), target] -= 1
-        error /= len(target)
-        back = (error @ self.out[:-1].T) * (1 - state * state)
-        gradient = np.vstack([state.T @ error, error.sum(axis=0)])
+        error = self.scores(state)
+        np.exp(error, out=error)
+        error /= error.sum(axis=0) * np.float32(len(target))
+        error[target, np.arange(len(target))] -= np.float32(1 / len(target))
+        back = error.T @ self.out[:-1].T
+        back *= 1 - state[:, :-1] ** 2
+        gradient = (error @ state).T
         squares.out += gradient * gradient
         self.out -= rate * gradient / np.sqrt(squares.out)
-        for side in range(len(OFFSETS)):
-            one_hot = np.zeros((len(target), CLASSES + 1), np.float32)
-            one_hot[np.arange(len(target)), around[side]] = 1
-            gradient = one_hot.T @ back
-            squares.embed[side] += gradient * gradient
-            self.embed[side] -= rate * gradient / np.sqrt(squares.embed[side])
+        gradient = _sums(around, back)
+        squares.embed += gradient * gradient
+        self.embed -= rate * gradient / np.sqrt(squares.embed)
+
+
+def _sums(around: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each offset and neighbour class, the sum of the rows of the words that have it there."""
+    cell = (around + np.arange(len(OFFSETS))[:, None] * (CLASSES + 1)).astype(np.uint16).ravel()
+    order = np.argsort(cell, kind="stable")
+    cell = cell[order]
+    first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+    found = np.zeros((len(OFFSETS) * (CLASSES + 1), rows.shape[1]), np.float32)
+    # Complex numbers add two columns at once, in half the time.
+    pairs = rows.take(order % len(rows), axis=0).view(np.complex64)
+    found[cell[first]] = np.add.reduceat(pairs, first, axis=0).view(np.float32)
+    return found.reshape(len(OFFSETS), CLASSES + 1, -1)
 
 
 @dataclass
@@ -127,13 +149,12 @@ def _buckets(words: np.ndarray, size: int) -> np.ndarray:
 
 def _neighbours(values: np.ndarray, starts: np.ndarray, edge: int) -> np.ndarray:
     """Values at each offset of every word; ``starts`` bounds the documents."""
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    at = np.arange(len(values))
-    around = np.full((len(OFFSETS), len(values)), edge, values.dtype)
-    for side, offset in enumerate(OFFSETS):
-        inside = (at + offset >= starts[owner]) & (at + offset < starts[owner + 1])
-        around[side, inside] = values[at[inside] + offset]
-    return around
+    # Documents are laid out with so many edges between them that no offset reaches the next one.
+    gap = max(OFFSETS)
+    place = np.arange(len(values)) + np.repeat(np.arange(1, len(starts)) * gap, np.diff(starts))
+    spaced = np.full(len(values) + len(starts) * gap, edge, values.dtype)
+    spaced[place] = values
+    return np.stack([spaced[place + offset] for offset in OFFSETS])
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -306,8 +327,8 @@ def likelihoods(words: DataFrame, vocabulary: Vocabulary, network: Network, part
             buckets = vocabulary.buckets(some)
             target = vocabulary.classes[buckets]
             around = _neighbours(target, starts, EDGE)
-            for at in range(0, len(some), 1 << 14):
-                part = slice(at, at + (1 << 14))
+            for at in range(0, len(some), BATCH):
+                part = slice(at, at + BATCH)
                 guess = np.exp(vocabulary.within[buckets[part]] + network.log_probability(around[:, part], target[part]))
                 same, any_word = seen.reshape(-1, 2)[own[part]].astype(np.float64).T - 1
                 found[part] = np.log((same + PRIOR * guess) / (any_word + PRIOR))

@@ -19,6 +19,26 @@ def test_probabilities_sum_to_one():
     assert np.allclose(np.bincount(words.classes, weights=np.exp(words.within)), 1)
 
 
+def test_a_training_step_follows_the_gradient():
+    """The step's squared gradients against differences of the batch's mean log-probability."""
+    draw = np.random.default_rng(1)
+    around, target = draw.integers(0, EDGE + 1, (4, 500)), draw.integers(0, CLASSES, 500)
+    around[1, :300] = 7
+    network, squares = Network.new(), Network.from_vector(np.zeros(Network.new().vector().size))
+    squares.embed += np.float32(1e-12)
+    squares.out += np.float32(1e-12)
+    before = network.vector()
+    network.train(around, target, squares)
+    found = np.sqrt(squares.vector())
+    for place in (129 * 32 + 7 * 32 + 3, 7, before.size - 5, before.size - 5 * CLASSES):
+        sides = []
+        for step in (0.05, -0.05):
+            moved = before.copy()
+            moved[place] += step
+            sides.append(Network.from_vector(moved).log_probability(around, target).astype(np.float64).mean())
+        assert found[place] == pytest.approx(abs(sides[0] - sides[1]) / 0.1, rel=0.02, abs=2e-6)
+
+
 def test_large_scores_do_not_overflow():
     network = Network.new()
     network.out *= 1e5
