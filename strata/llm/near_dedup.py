@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected
@@ -31,7 +31,9 @@ from strata.llm.wordhash import BASE, hash_words, mix, slices
 
 #: 28 bands of 6 registers find a pair of similarity 0.8 with probability 0.9998.
 BANDS, ROWS = 28, 6
-FEATURES = "doc_id bigint, content binary, bands array<bigint>, shingles binary"
+FEATURES = "doc_id bigint, content binary, bands array<bigint>, shingles binary, marks array<bigint>"
+#: Numbers of 64 bits in which a document marks its shingles.
+MARKS = 8
 
 
 def shingle_sets(texts: list[str | None], words: int = 5) -> tuple[np.ndarray, ...]:
@@ -93,6 +95,20 @@ def _bands(registers: np.ndarray) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def shingle_marks(owner: np.ndarray, shingle: np.ndarray, n_docs: int) -> np.ndarray:
+    """For each document, bits that flip with every shingle of 32 bits; shingles are sorted by owner and value.
+
+    Each shingle that only one of two documents has changes at most one bit
+    between them, so they differ in at least as many shingles as bits.
+    """
+    marks = np.zeros(n_docs * MARKS, np.uint64)
+    if len(owner):
+        place = owner * MARKS + (shingle >> np.uint64(29)).astype(np.int64)
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        marks[place[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (shingle & np.uint64(63)), first)
+    return marks.view(np.int64).reshape(n_docs, MARKS)
+
+
 def _features(part: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
     owner, shingle, count, full = shingle_sets(part.column(1).to_pylist())
     n = part.num_rows
@@ -109,12 +125,14 @@ def _features(part: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
                                  len(repeats), BANDS * ROWS))
     for doc, more in zip(repeats.tolist(), weighted):
         bands[doc] = np.concatenate([bands[doc], more])
-    sets = [(shingle[a:b] >> np.uint64(16)).astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
+    short = shingle >> np.uint64(16)
+    sets = [short[a:b].astype(np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
     return pa.RecordBatch.from_arrays(
         [part.column(0), pa.array([hashlib.md5(full[a:b].tobytes()).digest() if b > a else None
                                    for a, b in zip(edges, edges[1:])], pa.binary()),
-         pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
-        ["doc_id", "content", "bands", "shingles"])
+         pa.array(bands, pa.list_(pa.int64())), pa.array(sets, pa.binary()),
+         pa.array(list(shingle_marks(owner, short, n)), pa.list_(pa.int64()))],
+        ["doc_id", "content", "bands", "shingles", "marks"])
 
 
 def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -194,12 +212,13 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
     remaining texts has are counted: two texts have at most their other shingles
     in common.  Pairs that this keeps below the threshold are not compared, and
     texts with few shingles of their own become centres first, since they are
-    closest to what the group shares.
+    closest to what the group shares.  Of the others, only pairs whose marks
+    differ in few enough bits are compared.
     """
     buckets = copies.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = scratch.save(buckets.join(shared, "bucket", "left_semi").withColumn("class", F.col("doc")))
-    sets = scratch.save(features.select(F.col("doc_id").alias("doc"), "shingles").join(
+    sets = scratch.save(features.select(F.col("doc_id").alias("doc"), "shingles", "marks").join(
         members.select("doc").distinct(), "doc", "left_semi"))
     links = []
     centres_each = 1
@@ -208,24 +227,30 @@ def _links(features: DataFrame, copies: DataFrame, scratch: Scratch, threshold:
         if members.isEmpty():
             break
         if centres_each == 1:
-            members = members.withColumns({"size": F.lit(0), "common": F.lit(0)})
+            members = members.withColumns({"size": F.lit(0), "common": F.lit(0), "marks": F.lit(None).cast("array<bigint>")})
         else:
             left = sets.join(members.select("doc").distinct(), "doc", "left_semi")
             size = (F.octet_length("shingles") / 4).cast("int")
             counts = left.join(own_shingles(left), "doc", "left").select(
-                "doc", size.alias("size"), (size - F.coalesce("own", F.lit(0))).cast("int").alias("common"))
+                "doc", size.alias("size"), (size - F.coalesce("own", F.lit(0))).cast("int").alias("common"), "marks")
             # Not even a text that consists of the common shingles alone would be similar enough to the others.
             members = scratch.save(_open(members.join(counts.where(F.col("common") >= threshold * F.col("size")), "doc")))
         # Members that nothing connects yet come before others with as many shingles of their own.
         order = F.struct(F.col("size") - F.col("common"), F.col("class") != F.col("doc"),
-                         F.xxhash64("doc", F.lit(centres_each)), "doc", "class", "size", "common")
+                         F.xxhash64("doc", F.lit(centres_each)), "doc", "class", "size", "common", "marks")
         slot = F.pmod(F.xxhash64("doc", F.lit(-centres_each)), F.lit(centres_each))
         centres = scratch.save(members.groupBy("bucket", slot.alias("slot")).agg(F.min(order).alias("c")).select(
             "bucket", F.col("c.doc").alias("centre"), F.col("c.class").alias("side"),
-            F.col("c.size").alias("centre_size"), F.col("c.common").alias("centre_common")))
+            F.col("c.size").alias("centre_size"), F.col("c.common").alias("centre_common"),
+            F.col("c.marks").alias("centre_marks")))
         most = F.least("common", "centre_common")
+        differ = reduce(Column.__add__, [F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("centre_marks")[i]))
+                                         for i in range(MARKS)])
+        # The first round has no marks yet.
+        near = F.coalesce(differ * (1 + threshold) <= (F.col("size") + F.col("centre_size")) * (1 - threshold) + 1e-6,
+                          F.lit(True))
         pairs = (members.join(centres, "bucket").where("class <> side")
-                 .where(most >= threshold * (F.col("size") + F.col("centre_size") - most))
+                 .where(most >= threshold * (F.col("size") + F.col("centre_size") - most)).where(near)
                  .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b"),
                          F.least("class", "side").alias("low"), F.greatest("class", "side").alias("high")).distinct())
         found = scratch.save(_similar(

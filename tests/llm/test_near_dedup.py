@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from strata.llm.components import connected
-from strata.llm.near_dedup import near_duplicates, own_shingles, signatures
+from strata.llm.near_dedup import near_duplicates, own_shingles, shingle_marks, signatures
 from strata.llm.shared import Scratch
 from strata.llm.wordhash import mix
 
@@ -111,3 +111,17 @@ def test_own_shingles_are_those_of_one_text(spark):
     rows = [(doc, bytearray(np.array(s, np.int32).tobytes())) for doc, s in sets.items()]
     found = own_shingles(spark.createDataFrame(rows, "doc long, shingles binary")).collect()
     assert {r["doc"]: r["own"] for r in found} == {1: 1, 2: 1}
+
+
+def test_marks_never_differ_more_than_the_sets():
+    """Sets that share more and less, and an empty one."""
+    draw = np.random.default_rng(3)
+    pool = np.unique(draw.integers(0, 1 << 32, 600, np.uint64))
+    sets = [np.sort(draw.choice(pool, n, replace=False)) for n in (0, 1, 60, 300, 550, 560)] + [pool, pool[1:], np.delete(pool, np.arange(0, 600, 15))]
+    marks = shingle_marks(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets), len(sets))
+    for a, some in zip(marks, sets):
+        for b, others in zip(marks, sets):
+            bits = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+            apart = len(np.setxor1d(some, others))
+            assert bits <= apart and (bits - apart) % 2 == 0
+            assert apart > 40 or bits >= apart - 16
